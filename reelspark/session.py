@@ -10,6 +10,7 @@ streaming checkpoints live under the folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,8 +45,9 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the cluster names none: a machine-local folder would not survive
-    the loss of an executor, so the jobs do not invent one.
+    In local mode an unset folder is created on the one machine. On a cluster
+    it raises instead: a machine-local folder would not survive the loss of an
+    executor, so the jobs do not invent one.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -53,6 +55,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # local mode runs on one machine, so a folder of this machine is shared by every task
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelspark-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
