@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelspark.session import checkpoint_root
+
 
 def top_k_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
                     k: int | None, rank_col: str = "rank") -> DataFrame:
@@ -39,9 +41,13 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
     inside its partition comes from ``monotonically_increasing_id`` (partition
     id in the upper bits, row index in the lower 33), and per-partition counts
     (one row per partition, so small and bounded by the partition count) give
-    each partition's offset.
+    each partition's offset. The sorted, id-stamped rows are checkpointed to the
+    shared checkpoint folder first: the range bounds of a sort are sampled, so
+    two evaluations could split rows differently, and the counts and the rows
+    must come from the same split.
     """
-    sorted_df = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id())
+    checkpoint_root(df.sparkSession)
+    sorted_df = df.orderBy(*order).withColumn("_rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     sorted_df = sorted_df.withColumn("_part", F.shiftright("_rid", 33)) \
         .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit((1 << 33) - 1)))
     counts = sorted_df.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
