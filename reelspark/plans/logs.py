@@ -221,3 +221,76 @@ def timestamped_series(df: DataFrame, col: str = "date_time") -> DataFrame:
     """Rows of a ``M/d/yyyy H:mm:ss`` keyed file with an ISO UTC timestamp added."""
     ts = F.try_to_timestamp(F.col(col), F.lit("M/d/yyyy H:mm:ss"))
     return df.withColumn("iso", iso_utc(ts))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+
+_DOC_TS = "try_strptime(timestamp, '%Y-%m-%d %H:%M:%S,%g')"
+_CLEAN = "translate({0}, '/'':[](){{}}.\",=', '             ')"
+
+LOGS_IN_TIME_RANGE_SQL = f"""
+SELECT gid, url, ucpu, mem, {_DOC_TS} AS ts, sqlc, sqlt, rps, rqt FROM perf_docs
+WHERE gid IS NOT NULL AND {_DOC_TS} > TIMESTAMP '2024-03-05 00:00:00' AND {_DOC_TS} < TIMESTAMP '2024-03-07 00:00:00'
+"""
+
+SLOW_REQUESTS_SQL = f"""
+SELECT gid, url, rqt, timestamp, strftime({_DOC_TS}, '%Y-%m-%dT%H:%M:%S.%g+0000') AS iso
+FROM perf_docs WHERE rqt > 3
+"""
+
+CLEAN_LOG_TEXT_SQL = f"SELECT gid, log_content, {_CLEAN.format('log_content')} AS cleaned FROM server_docs"
+
+REQUEST_MESSAGE_DIGEST_SQL = f"""
+WITH m AS (SELECT gid, timestamp, substr({_CLEAN.format('log_content')}, 1, 100) AS msg FROM server_docs
+           WHERE gid IS NOT NULL AND log_content IS NOT NULL)
+SELECT gid, string_agg(msg, '_*_' ORDER BY timestamp NULLS LAST, msg) AS digest FROM m GROUP BY gid
+"""
+
+DISTINCT_HOSTS_PER_REQUEST_SQL = """
+SELECT gid, string_agg(DISTINCT host.name, '_' ORDER BY host.name) AS hosts FROM server_docs
+WHERE gid IS NOT NULL AND host.name IS NOT NULL GROUP BY gid
+"""
+
+STANDARDIZE_METRICS_SQL = """
+SELECT gid,
+  CASE WHEN ucpu IS NULL THEN NULL WHEN coalesce(stddev_samp(ucpu) OVER (), 0) = 0 OR isnan(stddev_samp(ucpu) OVER ())
+       THEN 0.0 ELSE (ucpu - avg(ucpu) OVER ()) / stddev_samp(ucpu) OVER () END AS ucpu_z,
+  CASE WHEN mem IS NULL THEN NULL WHEN coalesce(stddev_samp(mem) OVER (), 0) = 0 OR isnan(stddev_samp(mem) OVER ())
+       THEN 0.0 ELSE (mem - avg(mem) OVER ()) / stddev_samp(mem) OVER () END AS mem_z,
+  CASE WHEN rqt IS NULL THEN NULL WHEN coalesce(stddev_samp(rqt) OVER (), 0) = 0 OR isnan(stddev_samp(rqt) OVER ())
+       THEN 0.0 ELSE (rqt - avg(rqt) OVER ()) / stddev_samp(rqt) OVER () END AS rqt_z
+FROM perf_docs
+"""
+
+SLOWEST_URLS_SQL = """
+WITH u AS (SELECT url, count(*) AS n, avg(rqt) AS avg_rqt FROM perf_docs
+           WHERE url IS NOT NULL AND rqt IS NOT NULL GROUP BY url),
+r AS (SELECT *, row_number() OVER (ORDER BY avg_rqt DESC, url COLLATE "C") AS rank FROM u)
+SELECT CAST(rank AS INTEGER) AS rank, url, n, avg_rqt FROM r WHERE rank <= 10
+"""
+
+LOGS_FOR_REQUESTS_SQL = """
+SELECT gid, timestamp, params, log_content, host FROM server_docs
+WHERE gid IN (SELECT gid FROM perf_docs WHERE rqt > 3 AND gid IS NOT NULL AND gid <> '-')
+"""
+
+REQUEST_TRACE_SQL = f"""
+SELECT p.gid, p.url, p.rqt, p.ucpu, p.mem, d.digest FROM perf_docs p
+JOIN ({REQUEST_MESSAGE_DIGEST_SQL}) d USING (gid) WHERE p.rqt > 3 AND p.gid IS NOT NULL
+"""
+
+ASSEMBLE_FEATURES_SQL = """
+SELECT gid, [ucpu, mem, rqt, CAST(sqlc AS DOUBLE), sqlt, rps] AS features FROM perf_docs
+WHERE ucpu IS NOT NULL AND mem IS NOT NULL AND rqt IS NOT NULL AND sqlc IS NOT NULL
+  AND sqlt IS NOT NULL AND rps IS NOT NULL
+"""
+
+GENERALIZE_URLS_SQL = """
+WITH f AS (SELECT gid, url, coalesce(regexp_extract(coalesce(url, ''), '(\\S+)', 1), '') AS u FROM perf_docs)
+SELECT gid, url,
+  CASE WHEN strpos(u, '?') > 0
+       THEN split_part(u, '?', 1) || '?' || substr(regexp_replace('&' || substr(u, strpos(u, '?') + 1),
+            '&([^&=]*(crb|user|company)[^&=]*)=[^&]*', '&\\1=', 'g'), 2)
+       ELSE u END AS url_new
+FROM f
+"""

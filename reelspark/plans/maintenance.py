@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelspark.operators import maintenance as m
 from reelspark.operators import stats
 from reelspark.plans.common import Inputs, Outputs
+from reelspark.plans.events import RATING_EVENTS_SQL
 from reelspark.sources.rating_log import distinct_events, rating_events
 
 REQUEST_COLUMNS = ("request_id", "ts", "route", "uid", "username", "mid", "tag", "genres")
@@ -74,3 +75,46 @@ def upsert_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None
     events = distinct_events(rating_events(read("rating_log", "offset", "arrival", "value")))
     merged = m.upsert_ratings(read("ratings", "uid", "mid", "score", "timestamp"), events)
     return Outputs(spark, "upsert_ratings", output_dir).write_read("ratings", merged)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+
+_REQUESTS = "(SELECT * FROM api_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1)"
+
+DELETE_RATINGS_SQL = f"""
+SELECT uid, mid, score, timestamp FROM ratings r
+WHERE NOT EXISTS (SELECT 1 FROM {_REQUESTS} q WHERE q.route = 'delrate' AND q.uid = r.uid AND q.mid = r.mid)
+"""
+
+DELETE_TAGS_SQL = f"""
+SELECT uid, mid, tag, timestamp FROM tags t
+WHERE NOT EXISTS (SELECT 1 FROM {_REQUESTS} q
+                  WHERE q.route = 'deltag' AND q.uid = t.uid AND q.mid = t.mid AND q.tag = t.tag)
+"""
+
+APPEND_TAGS_SQL = f"""
+SELECT uid, mid, tag, timestamp FROM tags
+UNION ALL
+SELECT uid, mid, tag, CAST(floor(epoch_us(ts) / 1000000) AS BIGINT) AS timestamp FROM {_REQUESTS}
+WHERE route = 'newtag' AND uid IS NOT NULL AND mid IS NOT NULL AND tag IS NOT NULL
+"""
+
+ADD_PREFERENCES_SQL = f"""
+WITH q AS (SELECT uid, ts, request_id,
+                  list_filter(list_transform(string_split(coalesce(genres, ''), ','),
+                                             lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12))),
+                              lambda x: x <> '') AS parts
+           FROM {_REQUESTS} WHERE route = 'pref' AND uid IS NOT NULL),
+a AS (SELECT uid, flatten(list(parts ORDER BY ts, request_id)) AS added FROM q GROUP BY uid)
+SELECT u.uid, list_concat(coalesce(u.prefgenres, []), a.added) AS prefgenres, false AS first
+FROM users u JOIN a USING (uid)
+"""
+
+UPSERT_RATINGS_SQL = f"""
+WITH e AS (SELECT * FROM ({RATING_EVENTS_SQL}) QUALIFY row_number() OVER (PARTITION BY "offset") = 1),
+p AS (SELECT uid, mid, arg_max(score, "offset") AS s, arg_min(event_time, "offset") AS t0 FROM e GROUP BY uid, mid)
+SELECT r.uid, r.mid, coalesce(p.s, r.score) AS score, r.timestamp FROM ratings r LEFT JOIN p USING (uid, mid)
+UNION ALL
+SELECT p.uid, p.mid, p.s AS score, CAST(floor(epoch_us(p.t0) / 1000000) AS BIGINT) AS timestamp FROM p
+WHERE NOT EXISTS (SELECT 1 FROM ratings r WHERE r.uid = p.uid AND r.mid = p.mid)
+"""
