@@ -6,10 +6,17 @@ TEST_DATA_DIR names the folder holding the sf0.001, sf0.01 and sf0.1 table folde
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
+import time
 
 import pytest
 
+# Spark hands timestamps to Python as local wall-clock times; the tests compare them in UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+sys.path.insert(0, os.path.dirname(__file__))
+
 from reelspark.session import build_session
 
 
