@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.text import clean_log_text, replace_chars_with_space, split_words
 from reelspark.functions.time import iso_utc
+from reelspark.operators.ranking import global_top_k
 
 DOC_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss,SSS"
 DIGEST_SEPARATOR = "_*_"
@@ -113,9 +114,8 @@ def digest_tokens(digests: DataFrame) -> DataFrame:
 
 def distinct_hosts(server: DataFrame) -> DataFrame:
     """``(gid, hosts)``: distinct host names per request, sorted by code point, '_'-joined."""
-    named = server.select("gid", F.col("host.name").alias("name")) \
-        .filter(F.col("gid").isNotNull() & F.col("name").isNotNull())
-    return named.groupBy("gid").agg(F.array_join(F.array_sort(F.collect_set("name")), "_").alias("hosts"))
+    named = server.select("gid", F.col("host.name").alias("hosts"))
+    return concat_distinct(named, "gid", "hosts")
 
 
 # ---------------------------------------------------------------- metrics
@@ -154,7 +154,6 @@ def feature_array(cols: list[str]) -> Column:
 
 def slowest_urls(perf: DataFrame, n: int = 10, url_col: str = "url") -> DataFrame:
     """``(rank, url, n, avg_rqt)``: the n URLs of highest mean response time, ties by URL."""
-    from reelspark.operators.ranking import global_top_k
     per_url = (perf.filter(F.col(url_col).isNotNull() & F.col("rqt").isNotNull())
                .groupBy(F.col(url_col).alias("url"))
                .agg(F.count(F.lit(1)).alias("n"), F.avg("rqt").alias("avg_rqt")))
@@ -170,3 +169,17 @@ def libsvm_lines(perf: DataFrame, label: Column, features: list[str]) -> DataFra
         for i, c in enumerate(features)])
     return perf.select(F.concat_ws(" ", label.cast("string"),
                                    F.filter(entries, lambda e: e.isNotNull())).alias("line"))
+
+
+def correlate_logs(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                   how: str = "inner") -> DataFrame:
+    """Join two logs on their request ids with any join type, keeping one key column (``left_key``)."""
+    r = right.withColumnRenamed(right_key, "_rkey")
+    joined = left.join(r, F.col(left_key) == F.col("_rkey"), how)
+    return joined.withColumn(left_key, F.coalesce(F.col(left_key), F.col("_rkey"))).drop("_rkey")
+
+
+def concat_distinct(df: DataFrame, key: str, col: str, sep: str = "_") -> DataFrame:
+    """``(key, col)``: the distinct non-null values per key, sorted by code point, joined by ``sep``."""
+    return (df.filter(F.col(key).isNotNull() & F.col(col).isNotNull()).groupBy(key)
+            .agg(F.array_join(F.array_sort(F.collect_set(col)), sep).alias(col)))
