@@ -92,7 +92,11 @@ class EventLedger:
         new = rating_log.distinct_events(batch_events)
         earlier = self._stored(before=batch_id)
         if earlier is not None:
-            new = new.join(earlier.select("offset"), "offset", "left_anti")
+            # a redelivered record repeats an offset at least the batch's smallest one; the bound is
+            # pushed to the Parquet scan, so files of older batches are skipped by their statistics
+            lowest = batch_events.agg(F.min("offset")).first()[0]
+            if lowest is not None:
+                new = new.join(earlier.filter(F.col("offset") >= lowest).select("offset"), "offset", "left_anti")
         path = f"{self.folder}/batch_id={batch_id}"
         new.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
