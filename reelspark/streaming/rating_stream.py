@@ -212,6 +212,19 @@ def latest_lists(spark: SparkSession, folder: str, key: str = "uid") -> DataFram
 
 # ---------------------------------------------------------------- real-time recommendations
 
+def cluster_rated_pairs(ratings: DataFrame, path: str, files: int | None = None) -> str:
+    """Write the stored (uid, mid) pairs range-partitioned and sorted by uid.
+
+    Each file then covers its own uid range, so a lookup of a few users with
+    ``uid IN (...)`` skips almost every file and row group by its statistics
+    instead of scanning the whole rating table on every micro-batch.
+    """
+    pairs = ratings.select("uid", "mid").filter(F.col("uid").isNotNull() & F.col("mid").isNotNull()).distinct()
+    n = files or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
+    pairs.repartitionByRange(n, "uid").sortWithinPartitions("uid", "mid").write.mode("overwrite").parquet(path)
+    return path
+
+
 class RecommenderSink:
     """foreachBatch sink of the real-time recommender.
 
@@ -220,26 +233,40 @@ class RecommenderSink:
     computed over their whole history, stored under the batch id together with
     the set of touched users, so a user whose new list is empty still replaces
     the old one. Similarities are re-read on every batch.
+
+    Stored ratings are looked up only for the touched users: up to
+    ``lookup_limit`` users become a pushed-down ``uid IN (...)`` filter on the
+    uid-clustered pairs (see ``cluster_rated_pairs``); a larger batch uses a
+    semi join instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame, sims_path: str):
+    def __init__(self, spark: SparkSession, folder: str, rated_pairs: DataFrame, sims_path: str,
+                 lookup_limit: int = 20000):
         self.spark = spark
         self.folder = folder.rstrip("/")
-        self.ratings = ratings
+        self.rated_pairs = rated_pairs
         self.sims_path = sims_path
+        self.lookup_limit = lookup_limit
         self.ledger = EventLedger(spark, f"{self.folder}/history")
 
+    def _rated_of(self, touched: DataFrame) -> DataFrame:
+        ids = touched.limit(self.lookup_limit + 1).collect()
+        if len(ids) <= self.lookup_limit:
+            return self.rated_pairs.filter(F.col("uid").isin([r["uid"] for r in ids]))
+        return self.rated_pairs.join(touched, "uid", "left_semi")
+
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from reelspark.operators.realtime import realtime_recommendations
         rating_log.rating_rejects(batch).write.mode("overwrite") \
             .parquet(f"{self.folder}/rejects/batch_id={batch_id}")
         new = self.ledger.add(rating_log.rating_events(batch), batch_id)
-        touched = new.select("uid").distinct()
-        touched.write.mode("overwrite").parquet(f"{self.folder}/touched/batch_id={batch_id}")
+        touched_path = f"{self.folder}/touched/batch_id={batch_id}"
+        new.select("uid").distinct().write.mode("overwrite").parquet(touched_path)
+        touched = self.spark.read.parquet(touched_path)
         history = (self.ledger.all_events().filter(F.col("batch_id") <= batch_id)
                    .join(touched, "uid", "left_semi").select(*EVENT_COLUMNS))
         sims = self.spark.read.parquet(self.sims_path)
-        lists = realtime_recommendations(history, self.ratings, sims)
+        lists = realtime_recommendations(history, self._rated_of(touched), sims)
         lists.write.mode("overwrite").parquet(f"{self.folder}/lists/batch_id={batch_id}")
 
     def latest(self) -> DataFrame:
