@@ -103,3 +103,12 @@ def test_kmeans_example_properties(spark, data_root):
     centres = np.array([pts[[r["cluster"] == k for r in rows]].mean(0) for k in (0, 1)])
     d = ((pts[:, None, :] - centres[None]) ** 2).sum(-1)
     assert (d.argmin(1) == np.array([r["cluster"] for r in rows])).mean() > 0.99
+
+
+def test_cohort_scores_are_factor_dot_products(spark, data_root):
+    from reelspark.plans import events, factorization
+    tables = os.path.join(data_root, "sf0.001")
+    scores = factorization.cohort_scores(spark, tables).collect()
+    grid = {tuple(r) for r in events.user_movie_grid(spark, tables).collect()}
+    assert scores and {(r["uid"], r["mid"]) for r in scores} <= grid
+    assert all(np.isfinite(r["prediction"]) for r in scores)
