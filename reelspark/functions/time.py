@@ -41,12 +41,6 @@ def yearmonth_of_epoch(c) -> Column:
     return (F.year(d) * 100 + F.month(d)).cast("int")
 
 
-def yearmonth_of_timestamp(c) -> Column:
-    """Integer ``yyyyMM`` of a timestamp in the session zone (UTC in jobs)."""
-    c = _col(c)
-    return (F.year(c) * 100 + F.month(c)).cast("int")
-
-
 def iso_utc(c) -> Column:
     """``yyyy-MM-ddTHH:mm:ss.SSS+0000`` text of a timestamp; the session zone must be UTC."""
     return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss.SSS'+0000'")

@@ -62,8 +62,8 @@ def process_logs_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
     p = perf.filter(F.col("gid").isNotNull() & (F.col("gid") != "-")).select("gid", "date_time", "url", "rqt")
     a = access.filter(F.col("gid").isNotNull() & (F.col("gid") != "-")).select(
         "gid", "time_local", "status", "request_time", "request_url")
-    return p.join(a, "gid").select("gid", "date_time", "url", "rqt", "time_local", "status",
-                                   "request_time", "request_url")
+    return rq.correlate_logs(p, a, "gid", "gid").select("gid", "date_time", "url", "rqt", "time_local", "status",
+                                                         "request_time", "request_url")
 
 
 # ---------------------------------------------------------------- indexed requests
