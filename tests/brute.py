@@ -90,3 +90,127 @@ def levenshtein(a: str, b: str) -> int:
             cur.append(min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + (ca != cb)))
         prev = cur
     return prev[-1]
+
+
+# ---------------------------------------------------------------- raw log lines
+
+PERF_KEYS = ["PLV", "CIP", "CMID", "CMN", "SN", "DPN", "UID", "UN", "LOC", "EID", "AGN", "RID", "MTD", "URL",
+             "RQT", "MID", "PID", "PQ", "MEM", "CPU", "UCPU", "SCPU", "FRE", "FWR", "NRE", "NWR", "SQLC", "SQLT",
+             "RPS", "SID", "GID"]
+WS = " \t\n\r\x0b\x0c"
+
+
+def parse_perf(line: str):
+    """One performance line to its 34 values, or None for a reject (scans token by token)."""
+    if "," not in line:
+        return None
+    date_time, after = line.split(",", 1)
+    cost = after[:4].strip(WS)
+    cost_time = int(cost) if re.fullmatch(r"[+-]?[0-9]+", cost) and -2**31 <= int(cost) < 2**31 else None
+    rest = after[4:].strip(WS)
+    at = rest.find("STK=")
+    stk = rest[at + 4:].strip(WS) if at >= 0 else None
+    text = rest[:at] if at >= 0 else rest
+    quoted: dict[str, str] = {}
+    plain: dict[str, str] = {}
+    i, n = 0, len(text)
+    while i < n:
+        if text[i].isspace():
+            i += 1
+            continue
+        j = i
+        while j < n and "A" <= text[j] <= "Z":
+            j += 1
+        if j > i and j < n and text[j] == "=":
+            key, v = text[i:j], j + 1
+            if v < n and text[v] == '"' and text.find('"', v + 1) >= 0:
+                end = text.find('"', v + 1)
+                quoted[key] = text[v + 1:end].strip(WS)
+                i = end + 1
+                continue
+            end = v
+            while end < n and not text[end].isspace():
+                end += 1
+            plain[key] = text[v:end].strip(WS)
+            i = end
+            continue
+        while i < n and not text[i].isspace():
+            i += 1
+    values = [quoted.get(k, plain.get(k)) for k in PERF_KEYS]
+    return (date_time, cost_time, *values, stk)
+
+
+def _tokens(text: str) -> list[str]:
+    out, i, n = [], 0, len(text)
+    while i < n:
+        if text[i].isspace():
+            i += 1
+        elif text[i] == '"' and text.find('"', i + 1) >= 0:
+            end = text.find('"', i + 1)
+            out.append(text[i + 1:end])
+            i = end + 1
+        else:
+            end = i
+            while end < n and not text[end].isspace():
+                end += 1
+            out.append(text[i:end].replace('"', ""))
+            i = end
+    return out
+
+
+def _ipv4(s: str) -> str:
+    parts = s.split(".")
+    ok = len(parts) == 4 and all(p.isdigit() and p.isascii() and (p == "0" or not p.startswith("0"))
+                                 and int(p) <= 255 for p in parts)
+    return s if ok else "0.0.0.0"
+
+
+def _number(s: str) -> float:
+    return float(s) if re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?", s) else 0.0
+
+
+def parse_access(line: str):
+    import datetime as dt
+    parts = line.split(None, 2)
+    first = parts[0] if parts else ""
+    second = parts[1] if len(parts) > 1 else ""
+    rest = parts[2] if len(parts) > 2 else ""
+    toks = _tokens(rest.replace("[", '"').replace("]", '"'))
+    if len(toks) < 13 or not re.fullmatch(r"[0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} \+0000", toks[2]):
+        return None
+    try:
+        ts = dt.datetime.strptime(toks[2][:20], "%d/%b/%Y:%H:%M:%S")
+    except ValueError:
+        return None
+    return (_ipv4(first), _ipv4(second), toks[0], ts, toks[3], toks[4], _number(toks[5]), toks[6], toks[7],
+            toks[8], toks[9], toks[10], _number(toks[11]), _number(toks[12]))
+
+
+def _server_fields(line: str, limit: int):
+    spans = [(m.group(0), m.end()) for m in re.finditer(r"\S+", line)]
+    log_time = spans[0][0] if spans else ""
+    level = spans[1][0] if len(spans) > 1 else ""
+    end = spans[1][1] if len(spans) > 1 else (spans[0][1] if spans else 0)
+    brackets = []
+    for tok, tok_end in spans[2:]:
+        if len(brackets) == limit or not (len(tok) >= 2 and tok[0] == "[" and tok[-1] == "]"):
+            break
+        brackets.append(tok[1:-1])
+        end = tok_end
+    return log_time, level, brackets, line[end:].strip(WS)
+
+
+def parse_server(line: str):
+    if not re.match(r"[0-9]{2}:[0-9]{2}:[0-9]{2}", line):
+        return None
+    log_time, level, b, message = _server_fields(line, 5)
+    b = b + [""] * (5 - len(b))
+    return (log_time, level, *b, message)
+
+
+def key_server(line: str):
+    if not re.match(r"[0-9]{2}:[0-9]{2}:[0-9]{2}", line):
+        return None
+    log_time, level, b, text = _server_fields(line, 4)
+    b = b + [""] * (4 - len(b))
+    return (f"{log_time}_{level}_{b[1]}", f"{b[0]}=={b[2]}=={b[3]}", text)
