@@ -214,3 +214,29 @@ def key_server(line: str):
     log_time, level, b, text = _server_fields(line, 4)
     b = b + [""] * (4 - len(b))
     return (f"{log_time}_{level}_{b[1]}", f"{b[0]}=={b[2]}=={b[3]}", text)
+
+
+def blank_params(url: str, parts: list[str]) -> str:
+    if "?" not in url:
+        return url
+    path, query = url.split("?", 1)
+    out = []
+    for p in query.split("&"):
+        if "=" in p and any(x in p.split("=", 1)[0] for x in parts):
+            out.append(p.split("=", 1)[0] + "=")
+        else:
+            out.append(p)
+    return path + "?" + "&".join(out)
+
+
+def request_template(url: str | None) -> str:
+    u = url or ""
+    tail = u[1:]
+    if not any(w in tail for w in ("crb", "user", "company")):
+        return u
+    if "perfLogServlet" in tail:
+        return "/perfLogServlet"
+    m = re.search(r"([A-Z]+)\s+(\S+)\s+(\S+)", u)
+    if m:
+        return blank_params(m.group(2), ["crb", "user"])
+    return u

@@ -50,3 +50,20 @@ def test_server_lines(spark, data_root, folder):
     _compare(rows.collect(), [p for p in parsed if p is not None])
     assert rejects.count() == sum(p is None for p in parsed)
     _compare(logs.key_server_lines(df).collect(), [k for k in map(brute.key_server, lines) if k is not None])
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_request_url_templates(spark, data_root, folder):
+    from reelspark.plans.logs import generalize_request_urls, slow_url_report
+    tables = os.path.join(data_root, folder)
+    docs = pq.read_table(os.path.join(tables, "perf_docs.parquet"), columns=["gid", "url", "rqt"]).to_pylist()
+    _compare(generalize_request_urls(spark, tables).collect(),
+             [(d["gid"], d["url"], brute.request_template(d["url"])) for d in docs])
+    report: dict[str, list] = {}
+    for d in docs:
+        if d["rqt"] is not None:
+            report.setdefault(brute.request_template(d["url"]), []).append(d["rqt"])
+    got = {r["url_new"]: (r["n"], r["avg_rqt"], r["n_slow"]) for r in slow_url_report(spark, tables).collect()}
+    assert got.keys() == report.keys()
+    for k, v in report.items():
+        assert got[k][0] == len(v) and abs(got[k][1] - sum(v) / len(v)) < 1e-9 and got[k][2] == sum(x > 3 for x in v)
