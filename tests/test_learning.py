@@ -112,3 +112,28 @@ def test_cohort_scores_are_factor_dot_products(spark, data_root):
     grid = {tuple(r) for r in events.user_movie_grid(spark, tables).collect()}
     assert scores and {(r["uid"], r["mid"]) for r in scores} <= grid
     assert all(np.isfinite(r["prediction"]) for r in scores)
+
+
+def test_kmeans_request_metrics_matches_numpy(spark, data_root):
+    import pyarrow.parquet as pq
+    tables = os.path.join(data_root, "sf0.01")
+    docs = pq.read_table(os.path.join(tables, "perf_docs.parquet"), columns=["ucpu", "mem", "rqt"]).to_pylist()
+    pts = np.array([[d["ucpu"], d["mem"], d["rqt"]] for d in docs
+                    if None not in (d["ucpu"], d["mem"], d["rqt"])])
+    centres = np.array(sorted(set(map(tuple, pts)))[:4])
+    prev = None
+    for _ in range(20):
+        d = ((pts[:, None, :] - centres[None]) ** 2).sum(-1)
+        lab = d.argmin(1)
+        if prev is not None and np.array_equal(lab, prev):
+            break
+        prev = lab
+        centres = np.array([pts[lab == k].mean(0) if (lab == k).any() else centres[k] for k in range(4)])
+    got = learning.kmeans_request_metrics(spark, tables).collect()
+    want = {}
+    for p, k in zip(pts, lab):
+        want.setdefault(tuple(p), set()).add(int(k))
+    assert len(got) == len(pts)
+    assert all(r["cluster"] in want[(r["ucpu"], r["mem"], r["rqt"])] for r in got)
+    dist = {tuple(p): ((p - centres[k]) ** 2).sum() for p, k in zip(pts, lab)}
+    assert all(abs(r["dist2"] - dist[(r["ucpu"], r["mem"], r["rqt"])]) < 1e-6 * max(1, r["dist2"]) for r in got)
