@@ -145,8 +145,13 @@ def release_dates(movies: DataFrame) -> DataFrame:
 
 
 def mean_score_or_zero(ids: DataFrame, ratings: DataFrame) -> DataFrame:
-    """``ids`` with ``avg_score``: mean non-null score of the movie, 0 when unrated."""
-    return (ids.join(average_scores(ratings), "mid", "left")
+    """``ids`` with ``avg_score``: mean non-null score of the movie, 0 when unrated.
+
+    Only the ratings of the requested movies are aggregated: a semi join with
+    the (usually small) id list runs before the aggregate.
+    """
+    wanted = ratings.join(ids.select("mid").distinct(), "mid", "left_semi")
+    return (ids.join(average_scores(wanted), "mid", "left")
             .withColumn("avg_score", F.coalesce(F.col("avg_score"), F.lit(0.0))))
 
 

@@ -14,6 +14,7 @@ late events of any age still land in their own windows.
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -77,7 +78,7 @@ class EventLedger:
     def _stored(self, before: int | None = None) -> DataFrame | None:
         try:
             df = self.spark.read.parquet(self.folder)
-        except Exception:  # no batch written yet
+        except AnalysisException:  # no batch written yet
             return None
         return df.filter(F.col("batch_id") < before) if before is not None else df
 
