@@ -294,3 +294,33 @@ SELECT gid, url,
        ELSE u END AS url_new
 FROM f
 """
+
+TOKENIZE_LOG_MESSAGES_SQL = f"""
+SELECT gid, list_filter(regexp_split_to_array(translate(digest, '_,*', '   '), '\\s+'), lambda t: t <> '') AS tokens
+FROM ({REQUEST_MESSAGE_DIGEST_SQL})
+"""
+
+_LIBSVM_VALUE = "CASE WHEN {0} IS NOT NULL AND {0} <> 0 THEN '{1}:' || CAST(CAST({0} AS DOUBLE) AS VARCHAR) END"
+
+EXPORT_LIBSVM_FEATURES_SQL = f"""
+SELECT concat_ws(' ', CASE WHEN rqt > 3 THEN '1' ELSE '0' END,
+                 {_LIBSVM_VALUE.format('ucpu', 1)}, {_LIBSVM_VALUE.format('mem', 2)}, {_LIBSVM_VALUE.format('sqlc', 3)},
+                 {_LIBSVM_VALUE.format('sqlt', 4)}, {_LIBSVM_VALUE.format('rps', 5)}) AS line
+FROM perf_docs WHERE rqt IS NOT NULL
+"""
+
+_SLOT = "TRY_CAST(regexp_extract(slot, '^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})_([0-9]{1,2})$', GROUP) AS INTEGER)"
+_SLOT_PARTS = ", ".join(_SLOT.replace("GROUP", str(i)) + f" AS {name}" for i, name in enumerate(["mo", "d", "y", "h"], 1))
+
+IMPORT_LOAD_SERIES_SQL = f"""
+WITH p AS (SELECT host, cpu_load, {_SLOT_PARTS} FROM dc_load),
+v AS (SELECT host, cpu_load, TRY_CAST(printf('%04d-%02d-%02d', 2000 + y, mo, d) AS DATE) AS day, h FROM p
+      WHERE mo IS NOT NULL AND h <= 23)
+SELECT host, CAST(day AS TIMESTAMP) + to_hours(h) AS ts, cpu_load FROM v WHERE day IS NOT NULL
+"""
+
+FORECAST_SERIES_SQL = f"""
+SELECT host, printf('%d/%d/%d %d:00:00', month(ts), day(ts), year(ts), hour(ts)) AS date_time,
+       cpu_load AS real, strftime(ts, '%Y-%m-%dT%H:%M:%S.000+0000') AS iso
+FROM ({IMPORT_LOAD_SERIES_SQL})
+"""
