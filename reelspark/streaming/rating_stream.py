@@ -242,7 +242,7 @@ class RecommenderSink:
     """
 
     def __init__(self, spark: SparkSession, folder: str, rated_pairs: DataFrame, sims_path: str,
-                 lookup_limit: int = 20000):
+                 lookup_limit: int = 1000):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.rated_pairs = rated_pairs
