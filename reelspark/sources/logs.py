@@ -23,13 +23,17 @@ PERF_KEYS = [
 ]
 PERF_COLUMNS = ["date_time", "cost_time", *[k.lower() for k in PERF_KEYS], "stk"]
 
-# KEY="quoted text" or KEY=value-up-to-white-space, KEY at the start or after white space.
-_PERF_FIELD = r'(?<![^\s])([A-Z]+)=("[^"]*"|\S*)'
+# One field: KEY="quoted text" or KEY=value-up-to-white-space, KEY at the start or after white space.
+# Group 1 is the tag: ``KEY=`` for a plain value, ``KEY="`` for a quoted one (a closing quote exists);
+# group 2 is the value without its quotes. Both groups come from the same left-to-right matches.
+_PERF_FIELD = r'(?<![^\s])([A-Z]+=(?:"(?=[^"]*"))?)((?<=")[^"]*|\S*)"?'
 
 
-def _last(entries: Column, key: str, quoted: bool) -> Column:
-    hits = F.filter(entries, lambda e: (e["k"] == F.lit(key)) & (e["q"] == F.lit(quoted)))
-    return F.try_element_at(hits, F.lit(-1))["v"]
+def _winner(key: str) -> Column:
+    """Value of ``key``: its last quoted occurrence, else its last plain one (arrays are reversed)."""
+    quoted = F.array_position("_tags", F.lit(key + '="')).cast("int")
+    plain = F.array_position("_tags", F.lit(key + "=")).cast("int")
+    return trim_ws(F.when(quoted > 0, F.element_at("_vals", quoted)).when(plain > 0, F.element_at("_vals", plain)))
 
 
 def parse_perf_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, DataFrame]:
@@ -39,7 +43,8 @@ def parse_perf_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, Da
     four characters as an integer. ``stk`` is everything after the first
     ``STK=``; only the text before it holds fields. For a repeated key the last
     quoted occurrence wins, else the last unquoted one. Lines without a comma
-    are rejects.
+    are rejects. Fields are found with two ``regexp_extract_all`` calls and
+    looked up with ``array_position``, so the parse needs no lambda functions.
     """
     line = F.col(col)
     has_comma = F.instr(line, ",") > 0
@@ -50,29 +55,15 @@ def parse_perf_lines(lines: DataFrame, col: str = "line") -> tuple[DataFrame, Da
     stk_at = F.instr(rest, "STK=")
     stk = F.when(stk_at > 0, trim_ws(F.substring(rest, stk_at + 4, 1 << 30)))
     fields = F.when(stk_at > 0, F.substring(rest, 1, stk_at - 1)).otherwise(rest)
-
     parsed = lines.select(
         line.alias("_line"), has_comma.alias("_ok"), date_time.alias("date_time"),
         cost_time.alias("cost_time"), stk.alias("stk"),
-        F.regexp_extract_all(fields, F.lit(_PERF_FIELD), 1).alias("_k"),
-        F.regexp_extract_all(fields, F.lit(_PERF_FIELD), 2).alias("_v"),
+        F.reverse(F.regexp_extract_all(fields, F.lit(_PERF_FIELD), 1)).alias("_tags"),
+        F.reverse(F.regexp_extract_all(fields, F.lit(_PERF_FIELD), 2)).alias("_vals"),
     )
-    entries = F.arrays_zip(F.col("_k").alias("k"), F.col("_v").alias("v"))
-    entries = F.transform(entries, lambda e: F.struct(
-        e["k"].alias("k"),
-        (e["v"].startswith('"') & e["v"].endswith('"') & (F.length(e["v"]) >= 2)).alias("q"),
-        e["v"].alias("raw")))
-    entries = F.transform(entries, lambda e: F.struct(
-        e["k"].alias("k"), e["q"].alias("q"),
-        trim_ws(F.when(e["q"], F.substring(e["raw"], F.lit(2), F.length(e["raw"]) - 2))
-                .otherwise(e["raw"])).alias("v")))
-    with_entries = parsed.withColumn("_e", entries)
-    rows = with_entries.filter("_ok").select(
-        "date_time", "cost_time",
-        *[F.coalesce(_last(F.col("_e"), k, True), _last(F.col("_e"), k, False)).alias(k.lower())
-          for k in PERF_KEYS],
-        "stk")
-    rejects = with_entries.filter(~F.col("_ok")).select(F.col("_line").alias("line"))
+    rows = parsed.filter("_ok").select("date_time", "cost_time", *[_winner(k).alias(k.lower()) for k in PERF_KEYS],
+                                       "stk")
+    rejects = parsed.filter(~F.col("_ok")).select(F.col("_line").alias("line"))
     return rows, rejects
 
 
