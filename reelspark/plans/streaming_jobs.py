@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.plans.common import Inputs, Outputs
 from reelspark.plans.similarity import content_pairs
+from reelspark.session import use_utc
 from reelspark.streaming import rating_stream as rs
 
 
 def log_processor_stream(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Relay rating lines of the log stream as ``(offset, payload)``; other lines are dropped."""
-    Inputs(spark, tables_dir)
+    use_utc(spark)
     out = Outputs(spark, "log_processor_stream", output_dir)
     rs.relay_rating_payloads(rs.record_stream(spark, tables_dir), out.path("payloads"), out.path("_checkpoint"))
     return spark.read.parquet(out.path("payloads"))
@@ -23,7 +24,7 @@ def log_processor_stream(spark: SparkSession, tables_dir: str, output_dir: str |
 
 def stream_recent_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each user's latest 40 rating events, kept as keyed state across batches and restarts."""
-    Inputs(spark, tables_dir)
+    use_utc(spark)
     out = Outputs(spark, "stream_recent_ratings", output_dir)
     lists = rs.recent_events_stream(rs.record_stream(spark, tables_dir))
     rs.run_available(lists.writeStream.outputMode("update").foreachBatch(rs.ListSink(out.path("lists"))),
@@ -32,7 +33,7 @@ def stream_recent_ratings(spark: SparkSession, tables_dir: str, output_dir: str
 
 
 def _windowed(spark: SparkSession, tables_dir: str, job: str, output_dir: str | None) -> rs.WindowedEventSink:
-    Inputs(spark, tables_dir)
+    use_utc(spark)
     out = Outputs(spark, job, output_dir)
     return rs.run_windowed_events(rs.record_stream(spark, tables_dir), out.path("windows"),
                                   out.path("_checkpoint"))
