@@ -78,14 +78,18 @@ def movies_by_genre(movies: DataFrame, genres: list[str] | None = None) -> DataF
     return matched.distinct()
 
 
+def genre_lists_from_means(movies: DataFrame, averages: DataFrame, k: int = 10,
+                           genres: list[str] | None = None) -> DataFrame:
+    """``(genre, rank, mid, avg_score)`` from per-movie means: the k best catalog movies per genre, ties by mid."""
+    scored = movies_by_genre(movies, genres).join(averages.select("mid", "avg_score"), "mid")
+    ranked = top_k_per_group(scored, ["genre"], [F.col("avg_score").desc(), F.col("mid").asc()], k)
+    return ranked.select("genre", F.col("rank").cast("int"), "mid", "avg_score")
+
+
 def genre_top_items(movies: DataFrame, ratings: DataFrame, k: int = 10,
                     genres: list[str] | None = None) -> DataFrame:
     """``(genre, rank, mid, avg_score)``: per genre, the k movies of highest mean score (ties by mid)."""
-    avg = average_scores(ratings)
-    pairs = movies_by_genre(movies, genres)
-    scored = pairs.join(avg, "mid")
-    ranked = top_k_per_group(scored, ["genre"], [F.col("avg_score").desc(), F.col("mid").asc()], k)
-    return ranked.select("genre", F.col("rank").cast("int"), "mid", "avg_score")
+    return genre_lists_from_means(movies, average_scores(ratings), k, genres)
 
 
 def pack_ranked_lists(ranked: DataFrame, key: str, item: str = "mid", score: str = "score") -> DataFrame:
