@@ -61,5 +61,5 @@ def streaming_recommender_job(spark: SparkSession, tables_dir: str, output_dir:
     sims_path = out.write("content_pairs", content_pairs(spark, tables_dir))
     rated = spark.read.parquet(rs.cluster_rated_pairs(read("ratings", "uid", "mid"), out.path("rated_pairs")))
     sink = rs.RecommenderSink(spark, out.path("stream"), rated, sims_path)
-    rs.run_available(rs.record_stream(spark, tables_dir).writeStream.foreachBatch(sink), out.path("_checkpoint"))
+    rs.run_recommender(rs.record_stream(spark, tables_dir), sink, out.path("_checkpoint"), out.path("rejects"))
     return sink.latest()

@@ -226,14 +226,57 @@ def cluster_rated_pairs(ratings: DataFrame, path: str, files: int | None = None)
     return path
 
 
+HISTORY_STATE = ("last_offset bigint, last_mid bigint, offsets array<bigint>, mids array<bigint>, "
+                 "scores array<double>, times array<timestamp>, rated array<bigint>")
+HISTORY_OUT = ("uid bigint, last_mid bigint, recent_mids array<bigint>, recent_scores array<double>, "
+               "rated array<bigint>")
+RECENT_FOR_SCORING = 20
+
+
+def _track_user(key, batches, state):
+    """Fold a user's new events into their history: latest event, 20 most recent events, movies rated.
+
+    A redelivered event is recognised by its offset while it is among the kept
+    events; once it has dropped out, it is older than every kept one and cannot
+    re-enter, and re-adding its movie to the rated set changes nothing.
+    """
+    new = pd.concat([pdf[["offset", "mid", "score", "event_time"]] for pdf in batches], ignore_index=True)
+    if state.exists:
+        last_offset, last_mid, offsets, mids, scores, times, rated = state.get
+        kept = pd.DataFrame({"offset": list(offsets), "mid": list(mids), "score": list(scores),
+                             "event_time": pd.to_datetime(list(times))})
+        rated = set(rated)
+    else:
+        last_offset, last_mid, kept, rated = -1, None, None, set()
+    top = new.loc[new["offset"].idxmax()]
+    if int(top["offset"]) > last_offset:
+        last_offset, last_mid = int(top["offset"]), int(top["mid"])
+    merged = pd.concat([new] + ([kept] if kept is not None else []), ignore_index=True).drop_duplicates("offset")
+    merged = merged.sort_values(["event_time", "offset"], ascending=[False, False]).head(RECENT_FOR_SCORING)
+    rated |= set(int(m) for m in new["mid"])
+    rated_list = sorted(rated)
+    state.update((last_offset, last_mid, merged["offset"].tolist(), merged["mid"].tolist(), merged["score"].tolist(),
+                  [t.to_pydatetime() for t in merged["event_time"]], rated_list))
+    yield pd.DataFrame({"uid": [key[0]], "last_mid": [last_mid], "recent_mids": [merged["mid"].tolist()],
+                        "recent_scores": [merged["score"].tolist()], "rated": [rated_list]})
+
+
+def user_history_stream(records: DataFrame) -> DataFrame:
+    """Per micro-batch, the updated history of every user with new valid events (keyed state)."""
+    events = rating_log.rating_events(records).select("offset", "uid", "mid", "score", "event_time")
+    return events.groupBy("uid").applyInPandasWithState(
+        _track_user, HISTORY_OUT, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout)
+
+
 class RecommenderSink:
-    """foreachBatch sink of the real-time recommender.
+    """foreachBatch sink of the real-time recommender, fed by ``user_history_stream``.
 
-    Per batch: malformed records go to ``rejects``; new events join the user
-    history (the ledger); every user touched by the batch gets a fresh list
-    computed over their whole history, stored under the batch id together with
-    the set of touched users, so a user whose new list is empty still replaces
-    the old one. Similarities are re-read on every batch.
+    Each batch row is a touched user's history as kept in keyed state: latest
+    event, 20 most recent events and the movies rated through events. The sink
+    adds the user's stored ratings, re-ranks their candidates and stores the
+    list under the batch id together with the touched users, so a user whose
+    new list is empty still replaces the old one. Similarities are re-read on
+    every batch. Work per batch grows with the batch, not with the stream.
 
     Stored ratings are looked up only for the touched users: up to
     ``lookup_limit`` users become a pushed-down ``uid IN (...)`` filter on the
@@ -248,7 +291,6 @@ class RecommenderSink:
         self.rated_pairs = rated_pairs
         self.sims_path = sims_path
         self.lookup_limit = lookup_limit
-        self.ledger = EventLedger(spark, f"{self.folder}/history")
 
     def _rated_of(self, touched: DataFrame) -> DataFrame:
         ids = touched.limit(self.lookup_limit + 1).collect()
@@ -257,21 +299,28 @@ class RecommenderSink:
         return self.rated_pairs.join(touched, "uid", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from reelspark.operators.realtime import realtime_recommendations
-        rating_log.rating_rejects(batch).write.mode("overwrite") \
-            .parquet(f"{self.folder}/rejects/batch_id={batch_id}")
-        new = self.ledger.add(rating_log.rating_events(batch), batch_id)
-        touched_path = f"{self.folder}/touched/batch_id={batch_id}"
-        new.select("uid").distinct().write.mode("overwrite").parquet(touched_path)
-        touched = self.spark.read.parquet(touched_path)
-        history = (self.ledger.all_events().filter(F.col("batch_id") <= batch_id)
-                   .join(touched, "uid", "left_semi").select(*EVENT_COLUMNS))
-        sims = self.spark.read.parquet(self.sims_path)
-        lists = realtime_recommendations(history, self._rated_of(touched), sims)
+        from reelspark.operators.realtime import recommend
+        path = f"{self.folder}/touched/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        users = self.spark.read.parquet(path)
+        requests = users.select("uid", F.col("last_mid").alias("mid"))
+        recent = users.select("uid", F.inline(F.arrays_zip(F.col("recent_mids").alias("r_mid"),
+                                                           F.col("recent_scores").alias("r_score"))))
+        rated = users.select("uid", F.explode("rated").alias("mid")) \
+            .unionByName(self._rated_of(users.select("uid"))).distinct()
+        lists = recommend(requests, recent, rated, self.spark.read.parquet(self.sims_path))
         lists.write.mode("overwrite").parquet(f"{self.folder}/lists/batch_id={batch_id}")
 
     def latest(self) -> DataFrame:
-        touched = self.spark.read.parquet(f"{self.folder}/touched")
+        touched = self.spark.read.parquet(f"{self.folder}/touched").select("uid", "batch_id")
         last = touched.groupBy("uid").agg(F.max("batch_id").alias("batch_id"))
         lists = self.spark.read.parquet(f"{self.folder}/lists")
         return lists.join(last, ["uid", "batch_id"], "left_semi").drop("batch_id")
+
+
+def run_recommender(records: DataFrame, sink: RecommenderSink, checkpoint: str, rejects_path: str):
+    """Run the recommender on everything available: malformed records to ``rejects_path``, lists via ``sink``."""
+    rejects = rating_log.rating_rejects(records).writeStream.format("parquet").option("path", rejects_path)
+    run_available(rejects, f"{checkpoint}/rejects")
+    histories = user_history_stream(records).writeStream.outputMode("update").foreachBatch(sink)
+    return run_available(histories, f"{checkpoint}/histories")
