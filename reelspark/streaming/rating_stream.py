@@ -238,27 +238,29 @@ def _track_user(key, batches, state):
 
     A redelivered event is recognised by its offset while it is among the kept
     events; once it has dropped out, it is older than every kept one and cannot
-    re-enter, and re-adding its movie to the rated set changes nothing.
+    re-enter, and re-adding its movie to the rated set changes nothing. Plain
+    Python lists keep the per-user cost small.
     """
-    new = pd.concat([pdf[["offset", "mid", "score", "event_time"]] for pdf in batches], ignore_index=True)
+    events = {}
     if state.exists:
         last_offset, last_mid, offsets, mids, scores, times, rated = state.get
-        kept = pd.DataFrame({"offset": list(offsets), "mid": list(mids), "score": list(scores),
-                             "event_time": pd.to_datetime(list(times))})
+        events = {o: (t, o, m, sc) for o, m, sc, t in zip(offsets, mids, scores, times)}
         rated = set(rated)
     else:
-        last_offset, last_mid, kept, rated = -1, None, None, set()
-    top = new.loc[new["offset"].idxmax()]
-    if int(top["offset"]) > last_offset:
-        last_offset, last_mid = int(top["offset"]), int(top["mid"])
-    merged = pd.concat([new] + ([kept] if kept is not None else []), ignore_index=True).drop_duplicates("offset")
-    merged = merged.sort_values(["event_time", "offset"], ascending=[False, False]).head(RECENT_FOR_SCORING)
-    rated |= set(int(m) for m in new["mid"])
+        last_offset, last_mid, rated = -1, None, set()
+    for pdf in batches:
+        for o, m, sc, t in zip(pdf["offset"].tolist(), pdf["mid"].tolist(), pdf["score"].tolist(),
+                               pdf["event_time"].tolist()):
+            events[o] = (t, o, m, sc)
+            rated.add(m)
+            if o > last_offset:
+                last_offset, last_mid = o, m
+    kept = sorted(events.values(), reverse=True)[:RECENT_FOR_SCORING]
     rated_list = sorted(rated)
-    state.update((last_offset, last_mid, merged["offset"].tolist(), merged["mid"].tolist(), merged["score"].tolist(),
-                  [t.to_pydatetime() for t in merged["event_time"]], rated_list))
-    yield pd.DataFrame({"uid": [key[0]], "last_mid": [last_mid], "recent_mids": [merged["mid"].tolist()],
-                        "recent_scores": [merged["score"].tolist()], "rated": [rated_list]})
+    state.update((last_offset, last_mid, [e[1] for e in kept], [e[2] for e in kept], [e[3] for e in kept],
+                  [e[0] for e in kept], rated_list))
+    yield pd.DataFrame({"uid": [key[0]], "last_mid": [last_mid], "recent_mids": [[e[2] for e in kept]],
+                        "recent_scores": [[e[3] for e in kept]], "rated": [rated_list]})
 
 
 def user_history_stream(records: DataFrame) -> DataFrame:
@@ -319,8 +321,15 @@ class RecommenderSink:
 
 
 def run_recommender(records: DataFrame, sink: RecommenderSink, checkpoint: str, rejects_path: str):
-    """Run the recommender on everything available: malformed records to ``rejects_path``, lists via ``sink``."""
-    rejects = rating_log.rating_rejects(records).writeStream.format("parquet").option("path", rejects_path)
-    run_available(rejects, f"{checkpoint}/rejects")
-    histories = user_history_stream(records).writeStream.outputMode("update").foreachBatch(sink)
-    return run_available(histories, f"{checkpoint}/histories")
+    """Run the recommender on everything available: malformed records to ``rejects_path``, lists via ``sink``.
+
+    The two sinks are independent streaming queries over the same source, each with its own checkpoint;
+    they run side by side.
+    """
+    rejects = (rating_log.rating_rejects(records).writeStream.format("parquet").option("path", rejects_path)
+               .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
+    histories = (user_history_stream(records).writeStream.outputMode("update").foreachBatch(sink)
+                 .option("checkpointLocation", f"{checkpoint}/histories").trigger(availableNow=True).start())
+    rejects.awaitTermination()
+    histories.awaitTermination()
+    return histories
