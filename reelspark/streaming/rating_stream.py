@@ -172,19 +172,19 @@ RECENT_OUT = "uid bigint, rank int, mid bigint, score double, event_time timesta
 
 def _keep_latest(key, batches, state):
     """Merge a user's new events into their kept list (at most RECENT_KEEP, newest first)."""
-    uid = key[0]
-    parts = [pdf[["offset", "mid", "score", "event_time"]] for pdf in batches]
+    events = {}
     if state.exists:
         offsets, mids, scores, times = state.get
-        parts.append(pd.DataFrame({"offset": list(offsets), "mid": list(mids), "score": list(scores),
-                                   "event_time": pd.to_datetime(list(times))}))
-    merged = pd.concat(parts, ignore_index=True).drop_duplicates("offset")
-    merged = merged.sort_values(["event_time", "offset"], ascending=[False, False]).head(RECENT_KEEP)
-    state.update((merged["offset"].tolist(), merged["mid"].tolist(), merged["score"].tolist(),
-                  [t.to_pydatetime() for t in merged["event_time"]]))
-    yield pd.DataFrame({"uid": uid, "rank": range(1, len(merged) + 1), "mid": merged["mid"].values,
-                        "score": merged["score"].values, "event_time": merged["event_time"].values,
-                        "offset": merged["offset"].values})
+        events = {o: (t, o, m, sc) for o, m, sc, t in zip(offsets, mids, scores, times)}
+    for pdf in batches:
+        for o, m, sc, t in zip(pdf["offset"].tolist(), pdf["mid"].tolist(), pdf["score"].tolist(),
+                               pdf["event_time"].tolist()):
+            events[o] = (t, o, m, sc)
+    kept = sorted(events.values(), reverse=True)[:RECENT_KEEP]
+    state.update(([e[1] for e in kept], [e[2] for e in kept], [e[3] for e in kept], [e[0] for e in kept]))
+    yield pd.DataFrame({"uid": key[0], "rank": range(1, len(kept) + 1), "mid": [e[2] for e in kept],
+                        "score": [e[3] for e in kept], "event_time": [e[0] for e in kept],
+                        "offset": [e[1] for e in kept]})
 
 
 def recent_events_stream(records: DataFrame) -> DataFrame:
