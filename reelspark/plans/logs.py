@@ -17,12 +17,19 @@ SERVER_DOC_COLUMNS = ("gid", "timestamp", "params", "log_content", "host")
 
 # ---------------------------------------------------------------- raw logs
 
+def write_by_day(out: Outputs, name: str, rows: DataFrame, day) -> DataFrame:
+    """Write a parsed log partitioned by its day (so time-bounded reads prune folders); return its rows."""
+    path = out.path(name)
+    rows.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(path)
+    return out.spark.read.parquet(path).select(*rows.columns)
+
+
 def parse_perf_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Raw performance lines to the 34-column table; lines without a comma go to rejects."""
     rows, rejects = logs.parse_perf_lines(Inputs(spark, tables_dir)("perf_lines", "line"))
     out = Outputs(spark, "parse_perf_log", output_dir)
     out.write("perf_rejects", rejects)
-    return out.write_read("perf_log", rows)
+    return write_by_day(out, "perf_log", rows, F.substring("date_time", 1, 10))
 
 
 def parse_access_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,7 +37,7 @@ def parse_access_log(spark: SparkSession, tables_dir: str, output_dir: str | Non
     rows, rejects = logs.parse_access_lines(Inputs(spark, tables_dir)("access_lines", "line"))
     out = Outputs(spark, "parse_access_log", output_dir)
     out.write("access_rejects", rejects)
-    return out.write_read("access_log", rows)
+    return write_by_day(out, "access_log", rows, F.date_format("time_local", "yyyy-MM-dd"))
 
 
 def parse_server_log(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -53,8 +60,8 @@ def process_logs_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
     perf, perf_rej = logs.parse_perf_lines(read("perf_lines", "line"))
     access, access_rej = logs.parse_access_lines(read("access_lines", "line"))
     server, server_rej = logs.parse_server_lines(read("server_lines", "line"))
-    perf = out.write_read("perf_log", perf)
-    access = out.write_read("access_log", access)
+    perf = write_by_day(out, "perf_log", perf, F.substring("date_time", 1, 10))
+    access = write_by_day(out, "access_log", access, F.date_format("time_local", "yyyy-MM-dd"))
     out.write("server_log", server)
     out.write("perf_rejects", perf_rej)
     out.write("access_rejects", access_rej)
