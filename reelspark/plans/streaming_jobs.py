@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.plans.common import Inputs, Outputs
+from reelspark.plans.events import DISTINCT_EVENTS_SQL, SQL_WHITESPACE
 from reelspark.plans.similarity import content_pairs
 from reelspark.session import use_utc
 from reelspark.streaming import rating_stream as rs
@@ -63,3 +64,40 @@ def streaming_recommender_job(spark: SparkSession, tables_dir: str, output_dir:
     sink = rs.RecommenderSink(spark, out.path("stream"), rated, sims_path)
     rs.run_recommender(rs.record_stream(spark, tables_dir), sink, out.path("_checkpoint"), out.path("rejects"))
     return sink.latest()
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
+
+STREAM_RECENT_RATINGS_SQL = f"""
+WITH e AS ({DISTINCT_EVENTS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY uid ORDER BY event_time DESC, "offset" DESC) AS rank FROM e)
+SELECT uid, CAST(rank AS INTEGER) AS rank, mid, score, event_time, "offset" FROM r WHERE rank <= 40
+"""
+
+PAYLOADS_SQL = f"""
+SELECT "offset", trim(split_part(value, 'MOVIE_RATING_PREFIX:', 2), {SQL_WHITESPACE}) AS payload
+FROM rating_log WHERE strpos(value, 'MOVIE_RATING_PREFIX:') > 0
+"""
+
+STREAM_BATCH_AVERAGES_SQL = f"""
+WITH e AS ({DISTINCT_EVENTS_SQL}),
+w AS (SELECT mid, score, make_timestamp(CAST(floor(epoch_us(event_time) / 15000000) AS BIGINT) * 15000000) AS s
+      FROM e)
+SELECT s AS window_start, s + INTERVAL 15 SECOND AS window_end, mid, count(*) AS n, avg(score) AS avg_score
+FROM w GROUP BY ALL
+"""
+
+_SLIDING = f"""
+WITH e AS ({DISTINCT_EVENTS_SQL}),
+k AS (SELECT e.*, make_timestamp((CAST(floor(epoch_us(event_time) / 15000000) AS BIGINT) - j) * 15000000) AS s
+      FROM e CROSS JOIN range(0, 4) AS r(j))
+"""
+
+STREAM_SLIDING_SUM_SQL = _SLIDING + """
+SELECT s AS window_start, s + INTERVAL 60 SECOND AS window_end, sum(score) AS score_sum, count(*) AS n
+FROM k GROUP BY ALL
+"""
+
+STREAM_SLIDING_ROWS_SQL = _SLIDING + """
+SELECT s AS window_start, s + INTERVAL 60 SECOND AS window_end, "offset", uid, mid, score, event_time FROM k
+"""
