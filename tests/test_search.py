@@ -7,6 +7,7 @@ import math
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 import brute
 from reelspark.plans import serving
@@ -44,8 +45,9 @@ def _bm25_expected(movies, queries, k1=1.2, b=0.75, n=100):
     return out
 
 
-def test_bm25_matches_brute_force(spark, data_root):
-    tables = os.path.join(data_root, "odd")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bm25_matches_brute_force(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
     movies = pq.read_table(os.path.join(tables, "movies.parquet"), columns=["mid", "name", "descri"]).to_pylist()
     reqs = pq.read_table(os.path.join(tables, "api_requests.parquet")).to_pylist()
     queries = {r["tag"].strip(" \t\n\r\x0b\x0c") for r in reqs if r["route"] == "newtag" and r["tag"] is not None}
@@ -56,8 +58,9 @@ def test_bm25_matches_brute_force(spark, data_root):
     assert all(got[k][0] == expected[k][0] and abs(got[k][1] - expected[k][1]) < 1e-6 for k in got)
 
 
-def test_fuzzy_genre_search_matches_brute_force(spark, data_root):
-    tables = os.path.join(data_root, "odd")
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fuzzy_genre_search_matches_brute_force(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
     movies = pq.read_table(os.path.join(tables, "movies.parquet"), columns=["mid", "genres"]).to_pylist()
     users = pq.read_table(os.path.join(tables, "users.parquet"), columns=["prefgenres"]).to_pylist()
     queries = {p.strip(" \t\n\r\x0b\x0c").lower() for u in users for p in (u["prefgenres"] or []) if p is not None}
