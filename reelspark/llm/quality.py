@@ -137,6 +137,7 @@ def quality_verdicts(docs: DataFrame, max_distance: float = 6.0, min_group: int
     for step in range(1, steps + 1):
         near = _with_distance(sound, estimate).filter("distance is not null")
         edge = near.groupBy("lang_key", "source_key").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
+        edge = materialize(edge, f"{folder}/edge{step}")  # with its size known, Spark broadcasts it if it fits
         core = near.join(edge, ["lang_key", "source_key"]).filter(F.col("distance") <= F.col("edge"))
         estimate = materialize(_estimate(core), f"{folder}/{step}")
     judged = _with_distance(rows, estimate)
