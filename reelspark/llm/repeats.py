@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.llm.words import WordBuffer, chunks, window_hashes
+from reelspark.session import materialize, work_dir
 from reelspark.sources.tables import read_table
 
 LAST = (1 << 63) - 1
@@ -159,6 +160,17 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["doc_id", "n_words", "n_removed", "kept_text"])
 
 
+def _write_and_free(table: DataFrame, path: str) -> DataFrame:
+    """Write an intermediate table, after which Spark deletes the shuffle files that only this write needed."""
+    conf, key = table.sparkSession.conf, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = conf.get(key)
+    conf.set(key, "true")
+    try:
+        return materialize(table, path)
+    finally:
+        conf.set(key, before)
+
+
 def remove_repeated_passages(docs: DataFrame, window: int = 13, group: int = 3,
                              bucket_bytes: int = 4_000_000) -> DataFrame:
     """Each document without the passages that a document with a smaller ``doc_id`` holds too.
@@ -184,6 +196,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, group: int = 3,
         .groupBy("bucket").applyInArrow(_settle(window), SPAN_SCHEMA)
         .groupBy("owner", "text_key").agg(F.collect_list(F.struct("first_word", "end_word")).alias("spans"))
     )
+    spans = _write_and_free(spans, work_dir(docs.sparkSession, "repeats"))
     return (
         keyed.join(spans, ["owner", "text_key"], "left").select("doc_id", "text", "spans")
         .mapInArrow(_cut, "doc_id long, n_words long, n_removed long, kept_text string")
