@@ -17,7 +17,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -172,7 +171,7 @@ def _write_and_free(table: DataFrame, path: str) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 13, group: int = 3,
-                             bucket_bytes: int = 4_000_000) -> DataFrame:
+                             bucket_bytes: int = 2_000_000) -> DataFrame:
     """Each document without the passages that a document with a smaller ``doc_id`` holds too.
 
     ``docs`` needs ``doc_id`` (long) and ``text``; other columns are ignored. Returns ``doc_id, n_words,

@@ -72,12 +72,13 @@ def chunks(batches: Iterable[pa.RecordBatch], column: str, size: int = 8_000_000
     A null text counts as empty. A single longer text makes a slice of its own.
     """
     for batch in batches:
-        texts = [(t or "").encode() for t in batch.column(column).to_pylist()]
-        begin, total = 0, 0
-        for i, text in enumerate(texts):
-            if total and total + len(text) > size:
-                yield batch.slice(begin, i - begin), texts[begin:i]
-                begin, total = i, 0
+        begin, total, texts = 0, 0, []
+        for i, value in enumerate(batch.column(column).cast(pa.binary())):
+            text = value.as_py() or b""
+            if texts and total + len(text) > size:
+                yield batch.slice(begin, i - begin), texts
+                begin, total, texts = i, 0, []
+            texts.append(text)
             total += len(text)
-        if begin < len(texts):
-            yield batch.slice(begin), texts[begin:]
+        if texts:
+            yield batch.slice(begin), texts
