@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Epoch values above this are milliseconds (year 5138 in seconds, 1973 in milliseconds).
 MILLIS_THRESHOLD = 100_000_000_000
+# Timestamps count microseconds in 64 bits.
+MAX_MILLIS = (2**63 - 1) // 1000
 
 
 def _col(c) -> Column:
@@ -25,9 +27,10 @@ def epoch_seconds(c) -> Column:
 
 
 def epoch_to_timestamp(c) -> Column:
-    """The instant of a seconds-or-milliseconds epoch number."""
+    """The instant of a seconds-or-milliseconds epoch number; null if a timestamp cannot hold it."""
     c = _col(c)
-    return F.when(c > MILLIS_THRESHOLD, F.timestamp_millis(c)).otherwise(F.timestamp_seconds(c))
+    return (F.when(c > MAX_MILLIS, F.lit(None)).when(c > MILLIS_THRESHOLD, F.timestamp_millis(c))
+            .when(c >= -(MAX_MILLIS // 1000), F.timestamp_seconds(c)))
 
 
 def utc_date_of_epoch(c) -> Column:

@@ -197,7 +197,7 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
     counted. One aggregate per user builds all ten counts, so no join is needed
     to zero-fill.
     """
-    bucket = F.round(F.col("score") / 0.5).cast("int")
+    bucket = F.round(F.col("score") / 0.5)  # a double: scores of any size, NaN included, fall outside
     counts = ratings.filter(F.col("uid").isNotNull()).groupBy("uid").agg(
         F.array(*[F.count_if(bucket == b) for b in range(1, 11)]).alias("_c"))
     return counts.select("uid", F.posexplode("_c").alias("_p", "n")) \

@@ -18,9 +18,12 @@ SERVER_DOC_COLUMNS = ("gid", "timestamp", "params", "log_content", "host")
 # ---------------------------------------------------------------- raw logs
 
 def write_by_day(out: Outputs, name: str, rows: DataFrame, day) -> DataFrame:
-    """Write a parsed log partitioned by its day (so time-bounded reads prune folders); return its rows."""
+    """Write a parsed log partitioned by its day (so time-bounded reads prune folders); return its rows.
+
+    Rows whose day is no date share one folder.
+    """
     path = out.path(name)
-    rows.withColumn("day", day).write.mode("overwrite").partitionBy("day").parquet(path)
+    rows.withColumn("day", day.try_cast("date")).write.mode("overwrite").partitionBy("day").parquet(path)
     return out.spark.read.parquet(path).select(*rows.columns)
 
 

@@ -43,7 +43,7 @@ def _parsed_columns(payload: Column) -> list[Column]:
     score = f[2].try_cast("double")
     t = f[3].try_cast("bigint")
     valid = (ok & uid.isNotNull() & mid.isNotNull() & score.isNotNull() & t.isNotNull()
-             & ~F.isnan(score) & (F.abs(score) != F.lit(float("inf"))))
+             & epoch_to_timestamp(t).isNotNull() & ~F.isnan(score) & (F.abs(score) != F.lit(float("inf"))))
     return [valid.alias("_valid"), uid.alias("uid"), mid.alias("mid"), score.alias("score"),
             epoch_to_timestamp(t).alias("event_time")]
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -27,19 +27,29 @@ EVENT_COLUMNS = ["offset", "arrival", "uid", "mid", "score", "event_time"]
 
 def record_stream(spark: SparkSession, folder: str, file_glob: str = "rating_log.parquet",
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream of log records: Parquet files matching ``file_glob`` under ``folder``."""
-    reader = spark.readStream.schema(RECORD_SCHEMA).option("pathGlobFilter", file_glob)
+    """A file stream of log records: Parquet files, or folders of them, matching ``file_glob`` under ``folder``."""
+    reader = spark.readStream.schema(RECORD_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # a pattern may match a single file or a folder, where a plain path must name a folder
+    pattern = file_glob if any(c in file_glob for c in "*?[{") else f"[{file_glob[0]}]{file_glob[1:]}"
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def kafka_record_stream(spark: SparkSession, servers: str, topic: str,
                         starting_offsets: str = "latest") -> DataFrame:
-    """A Kafka topic as log records (needs the Kafka connector on the classpath)."""
+    """A Kafka topic as log records (needs the Kafka connector on the classpath).
+
+    Topic offsets repeat in every partition, so the partition number becomes part of the record's offset.
+    """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topic).option("startingOffsets", starting_offsets).load())
-    return raw.select("offset", F.col("timestamp").alias("arrival"), F.col("value").cast("string").alias("value"))
+    return raw.select(topic_offset("offset", "partition").alias("offset"), F.col("timestamp").alias("arrival"), F.col("value").cast("string").alias("value"))
+
+
+def topic_offset(offset: str, partition: str) -> Column:
+    """One number per record of a topic with up to 4096 partitions, rising within each partition."""
+    return F.col(offset) * 4096 + F.col(partition)
 
 
 def run_available(query_builder, checkpoint: str):
@@ -166,8 +176,13 @@ def run_windowed_events(records: DataFrame, folder: str, checkpoint: str) -> Win
 # ---------------------------------------------------------------- per-user recent events (keyed state)
 
 RECENT_KEEP = 40
-RECENT_STATE = "offsets array<bigint>, mids array<bigint>, scores array<double>, times array<timestamp>"
-RECENT_OUT = "uid bigint, rank int, mid bigint, score double, event_time timestamp, offset bigint"
+RECENT_STATE = "offsets array<bigint>, mids array<bigint>, scores array<double>, times array<bigint>"
+RECENT_OUT = "uid bigint, rank int, mid bigint, score double, event_us bigint, offset bigint"
+
+
+def _timed_events(records: DataFrame) -> DataFrame:
+    """Valid events with their time in microseconds, since pandas timestamps end in the year 2262."""
+    return rating_log.rating_events(records).select("offset", "uid", "mid", "score", F.unix_micros("event_time").alias("event_us"))
 
 
 def _keep_latest(key, batches, state):
@@ -178,20 +193,20 @@ def _keep_latest(key, batches, state):
         events = {o: (t, o, m, sc) for o, m, sc, t in zip(offsets, mids, scores, times)}
     for pdf in batches:
         for o, m, sc, t in zip(pdf["offset"].tolist(), pdf["mid"].tolist(), pdf["score"].tolist(),
-                               pdf["event_time"].tolist()):
+                               pdf["event_us"].tolist()):
             events[o] = (t, o, m, sc)
     kept = sorted(events.values(), reverse=True)[:RECENT_KEEP]
     state.update(([e[1] for e in kept], [e[2] for e in kept], [e[3] for e in kept], [e[0] for e in kept]))
     yield pd.DataFrame({"uid": key[0], "rank": range(1, len(kept) + 1), "mid": [e[2] for e in kept],
-                        "score": [e[3] for e in kept], "event_time": [e[0] for e in kept],
+                        "score": [e[3] for e in kept], "event_us": [e[0] for e in kept],
                         "offset": [e[1] for e in kept]})
 
 
 def recent_events_stream(records: DataFrame) -> DataFrame:
     """Each touched user's current latest-40 list, emitted per micro-batch (update mode)."""
-    events = rating_log.rating_events(records).select("offset", "uid", "mid", "score", "event_time")
-    return events.groupBy("uid").applyInPandasWithState(
+    kept = _timed_events(records).groupBy("uid").applyInPandasWithState(
         _keep_latest, RECENT_OUT, RECENT_STATE, "update", GroupStateTimeout.NoTimeout)
+    return kept.select("uid", "rank", "mid", "score", F.timestamp_micros("event_us").alias("event_time"), "offset")
 
 
 class ListSink:
@@ -216,9 +231,8 @@ def latest_lists(spark: SparkSession, folder: str, key: str = "uid") -> DataFram
 def cluster_rated_pairs(ratings: DataFrame, path: str, files: int | None = None) -> str:
     """Write the stored (uid, mid) pairs range-partitioned and sorted by uid.
 
-    Each file then covers its own uid range, so a lookup of a few users with
-    ``uid IN (...)`` skips almost every file and row group by its statistics
-    instead of scanning the whole rating table on every micro-batch.
+    Each file then covers its own uid range and holds two narrow columns, so looking up the users of a
+    micro-batch reads less than the rating table.
     """
     pairs = ratings.select("uid", "mid").filter(F.col("uid").isNotNull() & F.col("mid").isNotNull()).distinct()
     n = files or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
@@ -227,7 +241,7 @@ def cluster_rated_pairs(ratings: DataFrame, path: str, files: int | None = None)
 
 
 HISTORY_STATE = ("last_offset bigint, last_mid bigint, offsets array<bigint>, mids array<bigint>, "
-                 "scores array<double>, times array<timestamp>, rated array<bigint>")
+                 "scores array<double>, times array<bigint>, rated array<bigint>")
 HISTORY_OUT = ("uid bigint, last_mid bigint, recent_mids array<bigint>, recent_scores array<double>, "
                "rated array<bigint>")
 RECENT_FOR_SCORING = 20
@@ -250,7 +264,7 @@ def _track_user(key, batches, state):
         last_offset, last_mid, rated = -1, None, set()
     for pdf in batches:
         for o, m, sc, t in zip(pdf["offset"].tolist(), pdf["mid"].tolist(), pdf["score"].tolist(),
-                               pdf["event_time"].tolist()):
+                               pdf["event_us"].tolist()):
             events[o] = (t, o, m, sc)
             rated.add(m)
             if o > last_offset:
@@ -265,8 +279,7 @@ def _track_user(key, batches, state):
 
 def user_history_stream(records: DataFrame) -> DataFrame:
     """Per micro-batch, the updated history of every user with new valid events (keyed state)."""
-    events = rating_log.rating_events(records).select("offset", "uid", "mid", "score", "event_time")
-    return events.groupBy("uid").applyInPandasWithState(
+    return _timed_events(records).groupBy("uid").applyInPandasWithState(
         _track_user, HISTORY_OUT, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout)
 
 
@@ -280,25 +293,14 @@ class RecommenderSink:
     new list is empty still replaces the old one. Similarities are re-read on
     every batch. Work per batch grows with the batch, not with the stream.
 
-    Stored ratings are looked up only for the touched users: up to
-    ``lookup_limit`` users become a pushed-down ``uid IN (...)`` filter on the
-    uid-clustered pairs (see ``cluster_rated_pairs``); a larger batch uses a
-    semi join instead.
+    Stored ratings are looked up only for the touched users, by a semi join.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rated_pairs: DataFrame, sims_path: str,
-                 lookup_limit: int = 1000):
+    def __init__(self, spark: SparkSession, folder: str, rated_pairs: DataFrame, sims_path: str):
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.rated_pairs = rated_pairs
         self.sims_path = sims_path
-        self.lookup_limit = lookup_limit
-
-    def _rated_of(self, touched: DataFrame) -> DataFrame:
-        ids = touched.limit(self.lookup_limit + 1).collect()
-        if len(ids) <= self.lookup_limit:
-            return self.rated_pairs.filter(F.col("uid").isin([r["uid"] for r in ids]))
-        return self.rated_pairs.join(touched, "uid", "left_semi")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         from reelspark.operators.realtime import recommend
@@ -309,7 +311,7 @@ class RecommenderSink:
         recent = users.select("uid", F.inline(F.arrays_zip(F.col("recent_mids").alias("r_mid"),
                                                            F.col("recent_scores").alias("r_score"))))
         rated = users.select("uid", F.explode("rated").alias("mid")) \
-            .unionByName(self._rated_of(users.select("uid"))).distinct()
+            .unionByName(self.rated_pairs.join(users.select("uid"), "uid", "left_semi")).distinct()
         lists = recommend(requests, recent, rated, self.spark.read.parquet(self.sims_path))
         lists.write.mode("overwrite").parquet(f"{self.folder}/lists/batch_id={batch_id}")
 
