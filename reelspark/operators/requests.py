@@ -31,12 +31,17 @@ def doc_time(c="timestamp") -> Column:
 # ---------------------------------------------------------------- time filters
 
 def requests_in_range(perf: DataFrame, start: str | None, end: str | None) -> DataFrame:
-    """Requests with a gid whose time lies strictly between ``start`` and ``end`` (either optional)."""
+    """Requests with a gid whose time lies strictly between ``start`` and ``end`` (either optional).
+
+    Times are stored as text that sorts by time, so the bounds are also given as text, which the scan can use.
+    """
     df = perf.withColumn("ts", doc_time("timestamp")).filter(F.col("gid").isNotNull())
     if start is not None:
-        df = df.filter(F.col("ts") > F.to_timestamp(F.lit(start)))
+        low = F.to_timestamp(F.lit(start))
+        df = df.filter((F.col("ts") > low) & (F.col("timestamp") >= F.date_format(low, DOC_TIME_FORMAT)))
     if end is not None:
-        df = df.filter(F.col("ts") < F.to_timestamp(F.lit(end)))
+        high = F.to_timestamp(F.lit(end))
+        df = df.filter((F.col("ts") < high) & (F.col("timestamp") <= F.date_format(high, DOC_TIME_FORMAT)))
     return df.select("gid", "url", "ucpu", "mem", "ts", "sqlc", "sqlt", "rps", "rqt")
 
 

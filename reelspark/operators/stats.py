@@ -174,19 +174,21 @@ def item_details(ids: DataFrame, movies: DataFrame, ratings: DataFrame) -> DataF
     return mean_score_or_zero(rows, ratings).select("mid", "name", "genres", "avg_score")
 
 
-def rated_items(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """``(uid, mid, name, score)``: each user's rated movies with the score of the latest rating.
+def latest_scores(ratings: DataFrame) -> DataFrame:
+    """``(uid, mid, rated_at, score, timestamp)``: the latest scored rating of each user and movie.
 
     Latest by instant (seconds or milliseconds), unknown times last, ties by the
     higher score; ``max`` of a struct keeps the aggregate partial.
     """
     r = scored_ratings(ratings).filter(F.col("uid").isNotNull())
-    latest = (r.groupBy("uid", "mid")
-              .agg(F.max(F.struct(epoch_to_timestamp("timestamp").alias("t"),
-                                  F.col("score").alias("s"))).alias("_m"))
-              .select("uid", "mid", F.col("_m.s").alias("score")))
+    latest = F.max(F.struct(epoch_to_timestamp("timestamp").alias("rated_at"), "score", "timestamp"))
+    return r.groupBy("uid", "mid").agg(latest.alias("_m")).select("uid", "mid", "_m.*")
+
+
+def rated_items(users: DataFrame, ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """``(uid, mid, name, score)``: each user's rated movies with the score of the latest rating."""
     names = movies.groupBy("mid").agg(F.max("name").alias("name"))
-    known = latest.join(users.select("uid").distinct(), "uid", "left_semi")
+    known = latest_scores(ratings).join(users.select("uid").distinct(), "uid", "left_semi")
     return known.join(names, "mid").select("uid", "mid", "name", "score")
 
 
@@ -202,3 +204,44 @@ def rating_histogram(ratings: DataFrame) -> DataFrame:
         F.array(*[F.count_if(bucket == b) for b in range(1, 11)]).alias("_c"))
     return counts.select("uid", F.posexplode("_c").alias("_p", "n")) \
         .select("uid", (F.col("_p") + 1).cast("int").alias("bucket"), F.col("n").cast("bigint"))
+
+
+# ---------------------------------------------------------------- page details and activity
+
+def movie_pages(movies: DataFrame, ratings: DataFrame, tags: DataFrame, similar: DataFrame) -> DataFrame:
+    """One row per movie id: its text fields, mean score, rating count, tag string and similar movies.
+
+    A movie listed several times shows the greatest non-null value of each field. ``similar`` holds ranked
+    neighbours ``(mid, rank, other_mid)``.
+    """
+    fields = movies.filter(F.col("mid").isNotNull()).groupBy("mid").agg(*[F.max(c).alias(c) for c in MOVIE_TEXT_COLUMNS])
+    scores = scored_ratings(ratings).groupBy("mid").agg(F.avg("score").alias("avg_score"), F.count("score").alias("n_ratings"))
+    lists = similar.groupBy("mid").agg(F.array_sort(F.collect_list(F.struct("rank", "other_mid"))).alias("_l")) \
+        .select("mid", F.col("_l.other_mid").alias("similar"))
+    return (fields.join(scores, "mid", "left").join(item_tags(tags), "mid", "left").join(lists, "mid", "left")
+            .select(*MOVIE_COLUMNS, F.coalesce("avg_score", F.lit(0.0)).alias("avg_score"),
+                    F.coalesce("n_ratings", F.lit(0)).alias("n_ratings"), "tags",
+                    F.coalesce("similar", F.array().cast("array<bigint>")).alias("similar")))
+
+
+def own_opinions(pairs: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """``(uid, mid, score, tags)``: for each distinct pair, the user's latest score and sorted own tags."""
+    keys = pairs.select("uid", "mid").dropna().distinct()
+    scores = latest_scores(ratings.join(keys, ["uid", "mid"], "left_semi")).select("uid", "mid", "score")
+    own = tags.join(keys, ["uid", "mid"], "left_semi").groupBy("uid", "mid") \
+        .agg(F.array_sort(F.collect_list("tag")).alias("tags"))
+    return keys.join(scores, ["uid", "mid"], "left").join(own, ["uid", "mid"], "left").select(
+        "uid", "mid", "score", F.coalesce("tags", F.array().cast("array<string>")).alias("tags"))
+
+
+def user_activity(users: DataFrame, ratings: DataFrame, tags: DataFrame) -> DataFrame:
+    """``(uid, n_ratings, avg_score, first_month, last_month, n_tags)`` of everyone registered, rating or tagging.
+
+    The three tables are stacked and aggregated once, so each user meets in a single shuffle.
+    """
+    rated = ratings.filter(F.col("score").isNotNull()).select("uid", "score", yearmonth_of_epoch("timestamp").alias("month"))
+    rows = (rated.unionByName(tags.select("uid", F.lit(1).alias("tagged")), allowMissingColumns=True)
+            .unionByName(users.select("uid"), allowMissingColumns=True))
+    return rows.filter(F.col("uid").isNotNull()).groupBy("uid").agg(
+        F.count("score").alias("n_ratings"), F.avg("score").alias("avg_score"), F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"), F.count("tagged").alias("n_tags"))

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import clean_log_text as clean_text
+from reelspark.functions.text import split_words
 from reelspark.functions.time import iso_utc
 from reelspark.operators import requests as rq
 from reelspark.plans.common import Inputs, Outputs
 from reelspark.sources import logs
+from reelspark.sources.text_formats import load_logs
 
+SERVER_ERROR = "^5[0-9][0-9]$"
 PERF_DOC_COLUMNS = ("gid", "url", "ucpu", "mem", "timestamp", "sqlc", "sqlt", "rps", "rqt")
 SERVER_DOC_COLUMNS = ("gid", "timestamp", "params", "log_content", "host")
 
@@ -76,6 +79,35 @@ def process_logs_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
                                                          "request_time", "request_url")
 
 
+def request_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per URL template and hour: requests, share slower than three seconds and share of server errors."""
+    access, _ = logs.parse_access_lines(Inputs(spark, tables_dir)("access_lines", "line"))
+    words = split_words("request_url")
+    url = F.coalesce(F.get(words, 1), F.get(words, 0))
+    return (access.groupBy(rq.bare_url_template(url).alias("url_template"), F.date_trunc("hour", "time_local").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("n"), F.avg((F.col("request_time") > 3).cast("int")).alias("slow_share"),
+                 F.avg(F.col("status").rlike(SERVER_ERROR).cast("int")).alias("error_share")))
+
+
+def request_log_counts(spark: SparkSession, perf_paths: str, access_paths: str, server_paths: str,
+                       output_dir: str | None = None) -> DataFrame:
+    """What each request left in the three raw logs, each given as ``;``-separated paths; writes the rejected lines.
+
+    Returns ``(gid, n_perf, n_access, n_server, n_errors, n_5xx)``.
+    """
+    out = Outputs(spark, "request_log_counts", output_dir)
+    marks = {"perf": [], "access": [F.col("status").rlike(SERVER_ERROR).alias("n_5xx")],
+             "server": [(F.col("level") == "ERROR").alias("n_errors")]}
+    records = None
+    for kind, paths in [("perf", perf_paths), ("access", access_paths), ("server", server_paths)]:
+        rows, rejects = load_logs(spark, paths, kind)
+        out.write(f"{kind}_rejects", rejects)
+        rows = rows.select("gid", F.lit(True).alias(f"n_{kind}"), *marks[kind])
+        records = records.unionByName(rows, allowMissingColumns=True) if records else rows
+    return records.filter(~F.col("gid").isin("", "-")).groupBy("gid").agg(
+        *[F.count_if(c).alias(c) for c in ["n_perf", "n_access", "n_server", "n_errors", "n_5xx"]])
+
+
 # ---------------------------------------------------------------- indexed requests
 
 def _perf(spark, tables_dir) -> DataFrame:
@@ -215,16 +247,30 @@ def import_load_series(spark: SparkSession, tables_dir: str, output_dir: str | N
     return out.write_read("load_series", series)
 
 
-def forecast_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Add an ISO timestamp to a real-versus-predicted load file keyed by ``M/d/yyyy H:mm:ss`` text.
+def forecast_last_day(series: DataFrame) -> DataFrame:
+    """``(host, ts, real, predicted)`` for each host's last 24 hours, predicted from its earlier readings.
 
-    The file is stood in for by the accepted load readings, rendered with that
-    text; the job then parses the text (one- or two-digit fields, UTC).
+    The prediction is the mean earlier reading of the same hour of day, or of all hours where that hour has none.
     """
+    hourly = series.filter(F.col("cpu_load").isNotNull()).groupBy("host", "ts").agg(F.avg("cpu_load").alias("real"))
+    last = hourly.groupBy("host").agg(F.max("ts").alias("_last"))
+    marked = hourly.join(last, "host").select("host", "ts", "real", F.hour("ts").alias("_hour"),
+                                              (F.col("ts") > F.col("_last") - F.expr("INTERVAL 24 HOURS")).alias("_recent"))
+    earlier = marked.filter(~F.col("_recent") & (F.abs("real") < float("inf")))
+    by_hour = earlier.groupBy("host", "_hour").agg(F.avg("real").alias("_same_hour"))
+    by_host = earlier.groupBy("host").agg(F.avg("real").alias("_any_hour"))
+    return (marked.filter("_recent").join(by_host, "host").join(by_hour, ["host", "_hour"], "left")
+            .select("host", "ts", "real", F.coalesce("_same_hour", "_any_hour").alias("predicted")))
+
+
+def forecast_load_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Forecast each data-centre host's last day of CPU load; write real and predicted values as CSV, by host."""
     series, _ = hourly_load(Inputs(spark, tables_dir)("dc_load", "host", "slot", "cpu_load"))
-    stand_in = series.select("host", F.date_format("ts", "M/d/yyyy H:mm:ss").alias("date_time"),
-                             F.col("cpu_load").alias("real"))
-    return timestamped_series(stand_in)
+    out = Outputs(spark, "forecast_load_job", output_dir)
+    forecast = out.write_read("forecast", forecast_last_day(series))
+    forecast.select("host", F.date_format("ts", "MM/dd/yyyy HH:mm:ss").alias("DateTime"), "real", "predicted") \
+        .write.mode("overwrite").option("header", "true").partitionBy("host").csv(out.path("forecast_csv"))
+    return forecast
 
 
 def timestamped_series(df: DataFrame, col: str = "date_time") -> DataFrame:
@@ -328,9 +374,3 @@ v AS (SELECT host, cpu_load, TRY_CAST(printf('%04d-%02d-%02d', 2000 + y, mo, d)
       WHERE mo IS NOT NULL AND h <= 23)
 SELECT host, CAST(day AS TIMESTAMP) + to_hours(h) AS ts, cpu_load FROM v WHERE day IS NOT NULL
 """
-
-FORECAST_SERIES_SQL = f"""
-SELECT host, printf('%d/%d/%d %d:00:00', month(ts), day(ts), year(ts), hour(ts)) AS date_time,
-       cpu_load AS real, strftime(ts, '%Y-%m-%dT%H:%M:%S.000+0000') AS iso
-FROM ({IMPORT_LOAD_SERIES_SQL})
-"""

@@ -69,6 +69,18 @@ def delete_tags(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     return Outputs(spark, "delete_tags", output_dir).write_read("tags", remaining)
 
 
+def withdraw_movies(movies: DataFrame, withdrawn: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Remove every row of the movies listed in ``withdrawn``; write the remaining catalog."""
+    out = Outputs(movies.sparkSession, "withdraw_movies", output_dir)
+    return out.write_read("movies", m.delete_by_key(movies, withdrawn, ["mid"]))
+
+
+def close_accounts(users: DataFrame, closed: DataFrame, output_dir: str | None = None) -> DataFrame:
+    """Remove the users listed in ``closed``; write the remaining user table."""
+    out = Outputs(users.sparkSession, "close_accounts", output_dir)
+    return out.write_read("users", m.delete_by_key(users, closed, ["uid"]))
+
+
 def upsert_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the logged rating events into the rating table and write it."""
     read = Inputs(spark, tables_dir)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reelspark.plans.common import Inputs, Outputs
 from reelspark.plans.events import DISTINCT_EVENTS_SQL, SQL_WHITESPACE
+from reelspark.plans.maintenance import UPSERT_RATINGS_SQL
 from reelspark.plans.similarity import content_pairs
 from reelspark.session import use_utc
 from reelspark.streaming import rating_stream as rs
@@ -66,6 +67,14 @@ def streaming_recommender_job(spark: SparkSession, tables_dir: str, output_dir:
     return sink.latest()
 
 
+def live_movie_stats_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep each movie's rating count and mean score current while rating events stream in."""
+    out = Outputs(spark, "live_movie_stats_job", output_dir)
+    sink = rs.MovieStatsSink(spark, out.path("movie_stats"), Inputs(spark, tables_dir)("ratings", "uid", "mid", "score"))
+    rs.run_available(rs.record_stream(spark, tables_dir).writeStream.foreachBatch(sink), out.path("_checkpoint"))
+    return sink.latest()
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
 
 STREAM_RECENT_RATINGS_SQL = f"""
@@ -101,3 +110,7 @@ FROM k GROUP BY ALL
 STREAM_SLIDING_ROWS_SQL = _SLIDING + """
 SELECT s AS window_start, s + INTERVAL 60 SECOND AS window_end, "offset", uid, mid, score, event_time FROM k
 """
+
+LIVE_MOVIE_STATS_SQL = f"""
+SELECT mid, count(*) AS n, avg(score) AS avg_score FROM ({UPSERT_RATINGS_SQL}) WHERE score IS NOT NULL GROUP BY mid
+"""

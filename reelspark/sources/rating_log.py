@@ -18,8 +18,8 @@ from reelspark.functions.time import epoch_to_timestamp
 # Marker that introduces a rating payload in a log line.
 RATING_MARKER = "MOVIE_RATING_PREFIX:"
 
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER = r"^[+-]?[0-9]+$"
+DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def rating_payloads(records: DataFrame) -> DataFrame:
@@ -36,8 +36,8 @@ def _parsed_columns(payload: Column) -> list[Column]:
     parts = F.split(payload, r"\|")
     f = [trim_ws(F.get(parts, i)) for i in range(4)]
     ok = ((F.size(parts) == 4)
-          & f[0].rlike(_INTEGER) & f[1].rlike(_INTEGER) & f[3].rlike(_INTEGER)
-          & f[2].rlike(_DECIMAL))
+          & f[0].rlike(INTEGER) & f[1].rlike(INTEGER) & f[3].rlike(INTEGER)
+          & f[2].rlike(DECIMAL))
     uid = f[0].try_cast("bigint")
     mid = f[1].try_cast("bigint")
     score = f[2].try_cast("double")

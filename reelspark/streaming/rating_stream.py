@@ -335,3 +335,51 @@ def run_recommender(records: DataFrame, sink: RecommenderSink, checkpoint: str,
     rejects.awaitTermination()
     histories.awaitTermination()
     return histories
+
+
+# ---------------------------------------------------------------- live movie statistics
+
+class MovieStatsSink:
+    """foreachBatch sink that keeps each movie's rating count and score sum, on top of the stored ratings.
+
+    A movie counts for a user with the score of the greatest offset. A batch therefore takes back what each of its
+    pairs counted before (its stored ratings, or its last event) and adds the new score, once per stored row.
+    Every batch writes a new version of the statistics from the version before it, so a retry changes nothing.
+    ``ratings`` must stay as they were at the first start.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
+        self.spark, self.folder, self.ratings = spark, folder.rstrip("/"), ratings
+        stored = ratings.filter("score IS NOT NULL").groupBy("mid").agg(F.count("score").alias("n"), F.sum("score").alias("s"))
+        self._write("stats", -1, stored)
+        self._write("pairs", -1, spark.createDataFrame([], "uid bigint, mid bigint, offset bigint, score double, copies bigint"))
+
+    def _write(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{name}/batch_id={batch_id}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self._write("rejects", batch_id, rating_log.rating_rejects(batch))
+        keys = ["uid", "mid"]
+        new = rating_log.rating_events(batch).groupBy(*keys).agg(F.max(F.struct("offset", "score")).alias("new"))
+        seen = (self.spark.read.parquet(f"{self.folder}/pairs").filter(F.col("batch_id") < batch_id)
+                .join(new.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.max(F.struct("offset", "score")).alias("old")))
+        stored = self.ratings.join(new.select(*keys), keys, "left_semi").groupBy(*keys) \
+            .agg(F.count(F.lit(1)).alias("copies"), F.count("score").alias("n"), F.sum("score").alias("s"))
+        changed = self._write("pairs", batch_id, new.join(seen, keys, "left").join(stored, keys, "left")
+                              .filter("old IS NULL OR new.offset > old.offset")
+                              .select(*keys, "new.*", F.coalesce("copies", F.lit(1)).alias("copies"), "n", "s",
+                                      F.col("old.score").alias("old_score")))
+        first = F.col("old_score").isNull()
+        deltas = changed.select("mid", F.when(first, F.col("copies") - F.coalesce("n", F.lit(0))).otherwise(0).alias("n"),
+                                (F.col("copies") * F.col("score") - F.when(first, F.coalesce("s", F.lit(0.0)))
+                                 .otherwise(F.col("copies") * F.col("old_score"))).alias("s"))
+        before = self.spark.read.parquet(f"{self.folder}/stats/batch_id={batch_id - 1}")
+        self._write("stats", batch_id, before.unionByName(deltas).groupBy("mid").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
+
+    def latest(self) -> DataFrame:
+        """``(mid, n, avg_score)`` after the last batch."""
+        stats = self.spark.read.parquet(f"{self.folder}/stats")
+        last = stats.agg(F.max("batch_id")).first()[0]
+        return stats.filter(F.col("batch_id") == F.lit(last)).select("mid", "n", (F.col("s") / F.col("n")).alias("avg_score"))
