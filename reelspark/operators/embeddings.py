@@ -16,16 +16,15 @@ def prose_tokens(c) -> F.Column:
 
 
 def fit_word2vec(docs: DataFrame, tokens: str = "tokens", size: int = 10, min_count: int = 0,
-                 seed: int = 42, partitions: int | None = None) -> Word2VecModel:
+                 seed: int = 42, partitions: int = 8) -> Word2VecModel:
     """Learn word vectors from every token list (all words kept when ``min_count`` is 0).
 
-    Training runs on ``partitions`` tasks (by default one per core of the
-    cluster) whose vectors are merged after each pass, rather than in one task.
+    Training runs on ``partitions`` tasks whose vectors are merged after each pass. Their number changes the
+    vectors, so it does not follow the size of the cluster.
     The vocabulary itself is held by the driver, as MLlib's Word2Vec requires.
     """
-    n = partitions or max(1, docs.sparkSession.sparkContext.defaultParallelism)
     w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens, outputCol="_vec",
-                   numPartitions=n)
+                   numPartitions=partitions)
     return w2v.fit(docs.select(tokens))
 
 
