@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelspark.operators.similarity import write_movie_similarity
 from reelspark.plans.common import Inputs, Outputs
 from reelspark.plans.events import DISTINCT_EVENTS_SQL, SQL_WHITESPACE
 from reelspark.plans.maintenance import UPSERT_RATINGS_SQL
-from reelspark.plans.similarity import content_pairs
 from reelspark.session import use_utc
 from reelspark.streaming import rating_stream as rs
 
@@ -60,9 +60,9 @@ def streaming_recommender_job(spark: SparkSession, tables_dir: str, output_dir:
     """Re-rank each rating user's similar unseen movies against their recent ratings as events stream in."""
     read = Inputs(spark, tables_dir)
     out = Outputs(spark, "streaming_recommender_job", output_dir)
-    sims_path = out.write("content_pairs", content_pairs(spark, tables_dir))
+    write_movie_similarity(read("movies", "mid", "genres"), out.path("movie_similarity"))
     rated = spark.read.parquet(rs.cluster_rated_pairs(read("ratings", "uid", "mid"), out.path("rated_pairs")))
-    sink = rs.RecommenderSink(spark, out.path("stream"), rated, sims_path)
+    sink = rs.RecommenderSink(spark, out.path("stream"), rated, out.path("movie_similarity"))
     rs.run_recommender(rs.record_stream(spark, tables_dir), sink, out.path("_checkpoint"), out.path("rejects"))
     return sink.latest()
 

@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from reelspark.operators.realtime import recommend
+from reelspark.operators.similarity import read_movie_similarity
 from reelspark.sources import rating_log
 
 RECORD_SCHEMA = "offset bigint, arrival timestamp, value string"
@@ -303,7 +305,6 @@ class RecommenderSink:
         self.sims_path = sims_path
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        from reelspark.operators.realtime import recommend
         path = f"{self.folder}/touched/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(path)
         users = self.spark.read.parquet(path)
@@ -312,7 +313,7 @@ class RecommenderSink:
                                                            F.col("recent_scores").alias("r_score"))))
         rated = users.select("uid", F.explode("rated").alias("mid")) \
             .unionByName(self.rated_pairs.join(users.select("uid"), "uid", "left_semi")).distinct()
-        lists = recommend(requests, recent, rated, self.spark.read.parquet(self.sims_path))
+        lists = recommend(requests, recent, rated, read_movie_similarity(self.spark, self.sims_path))
         lists.write.mode("overwrite").parquet(f"{self.folder}/lists/batch_id={batch_id}")
 
     def latest(self) -> DataFrame:

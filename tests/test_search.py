@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import brute
+from reelspark.operators import search
 from reelspark.plans import serving
 
 
@@ -84,6 +85,33 @@ def test_fuzzy_genre_search_matches_brute_force(spark, data_root, folder):
     assert expected and got == expected
 
 
+def test_fuzzy_search_finds_every_kind_of_edit(spark):
+    terms = ["drama", "rama", "dramas", "damra", "thriller", "hriller", "triler", "thrillers", "xthriller", "thrxiller", "war", "we", "w", "é"]
+    queries = ["drama", "thriller", "war", "we", "w", "theiller", "rdrama", "é", "mystery"]
+    movies = spark.createDataFrame([(i, t) for i, t in enumerate(terms)] + [(99, None), (98, "||")], "mid bigint, genres string")
+    found = search.fuzzy_genre_search(spark.createDataFrame([(q,) for q in queries], "query string"), movies).collect()
+    limit = lambda q: 0 if len(q) <= 2 else 1 if len(q) <= 5 else 2
+    want = {(q, i, brute.levenshtein(q, t)) for q in queries for i, t in enumerate(terms) if brute.levenshtein(q, t) <= limit(q)}
+    assert {(r["query"], r["mid"], r["distance"]) for r in found} == want
+
+
+def test_more_like_this_matches_brute_force(spark):
+    texts = {1: "red fox jumps", 2: "red fox sleeps", 3: "blue whale sings", 4: "the red whale", 5: "fox fox fox", 6: None, 7: "lone word"}
+    docs = spark.createDataFrame(list(texts.items()), "mid bigint, name string")
+    counts = {m: collections.Counter(brute.words(t)) for m, t in texts.items()}
+    df = collections.Counter(t for c in counts.values() for t in c)
+    weight = {m: {t: n * math.log((len(texts) + 1) / (df[t] + 1)) for t, n in c.items()} for m, c in counts.items()}
+    want = {}
+    for m, own in weight.items():
+        top = sorted(own, key=lambda t: (-own[t], t))[:2]
+        scores = {o: round(sum(own[t] * w.get(t, 0) for t in top), 6) for o, w in weight.items() if o != m}
+        for rank, o in enumerate(sorted((o for o in scores if scores[o] > 0), key=lambda o: (-scores[o], o))[:3], 1):
+            want[(m, rank)] = (o, scores[o])
+    got = {(r["mid"], r["rank"]): (r["other_mid"], r["score"]) for r in search.more_like_this(docs, ["name"], n_terms=2, n=3).collect()}
+    assert want and got.keys() == want.keys()
+    assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 2e-6 for k in got)
+
+
 def test_more_like_this_lists(spark, data_root):
     rows = serving.more_like_this(spark, os.path.join(data_root, "sf0.001")).collect()
     assert rows
