@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelspark.session import materialize, work_dir
+
 
 def _sq_dist(cols: Sequence[str], centre: Sequence[float]) -> Column:
     return sum(((F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(cols, centre)),
@@ -35,26 +36,25 @@ def lloyd(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
 
     Each step assigns every point to its nearest centre and moves each centre to
     the mean of its points (an empty cluster keeps its centre). Iteration stops
-    when the centres stop moving (the assignment no longer changes) or after
-    ``max_steps``. Returns the points with ``cluster`` (their last assignment)
+    when no point changes its cluster or after ``max_steps``. Returns the points with ``cluster`` (their last assignment)
     and ``dist2`` (squared distance to their cluster's final centre), and the
     final centres.
     """
-    pts = points.persist(StorageLevel.MEMORY_AND_DISK)
-    current = [list(map(float, c)) for c in centres]
-    assigned_with = current
+    pts = materialize(points, work_dir(points.sparkSession, "cluster-points"))
+    before, current = None, [list(map(float, c)) for c in centres]
     for _ in range(max_steps):
-        assigned_with = current
         idx, _ = nearest_centre(cols, current)
-        sums = (pts.select(idx.alias("k"), *cols).groupBy("k")
-                .agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in cols]).collect())
+        changed = F.lit(True) if before is None else idx != nearest_centre(cols, before)[0]
+        sums = (pts.select(idx.alias("k"), changed.alias("changed"), *cols).groupBy("k")
+                .agg(F.count(F.lit(1)).alias("n"), F.count_if("changed").alias("changes"), *[F.sum(c).alias(c) for c in cols]).collect())
+        if not any(row["changes"] for row in sums):
+            before = current
+            break
         moved = [list(c) for c in current]
         for row in sums:
             moved[row["k"]] = [row[c] / row["n"] for c in cols]
-        if moved == current:
-            break
-        current = moved
-    return _label(pts, cols, assigned_with, current), current
+        before, current = current, moved
+    return _label(pts, cols, before or current, current), current
 
 
 def _label(pts: DataFrame, cols: Sequence[str], assigned_with, final) -> DataFrame:
@@ -113,7 +113,7 @@ def grouped_two_means(points: DataFrame, group: str, feat: str, order: str, max_
     group of any size is spread over many tasks. A group whose points are all
     equal is wholly cluster 0. Returns the points with ``cluster``.
     """
-    pts = points.persist(StorageLevel.MEMORY_AND_DISK)
+    pts = materialize(points, work_dir(points.sparkSession, "cluster-points"))
     first = pts.groupBy(group).agg(F.min_by(feat, F.col(order)).alias("c0"))
     dist = pts.join(F.broadcast(first), group).withColumn("_d", _dist_to(F.col(feat), F.col("c0")))
     spread = dist.groupBy(group).agg(F.max("_d").alias("_spread"))

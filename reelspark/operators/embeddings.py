@@ -1,13 +1,17 @@
-"""Word vectors with MLlib Word2Vec: a document is the mean of its tokens' vectors."""
+"""Word vectors learned from the words that stand near each other; a document is the mean of its tokens' vectors.
+
+Pairs of nearby words are counted and the counts factorised by implicit-feedback ALS. The vocabulary and its vectors
+stay in tables throughout, so neither the driver nor a single task ever holds them all.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec, Word2VecModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.functions.text import replace_chars_with_space, split_words
+from reelspark.operators import factorization as fx
+from reelspark.session import materialize, work_dir
 
 
 def prose_tokens(c) -> F.Column:
@@ -15,20 +19,37 @@ def prose_tokens(c) -> F.Column:
     return split_words(replace_chars_with_space(c, ",."))
 
 
-def fit_word2vec(docs: DataFrame, tokens: str = "tokens", size: int = 10, min_count: int = 0,
-                 seed: int = 42, partitions: int = 8) -> Word2VecModel:
-    """Learn word vectors from every token list (all words kept when ``min_count`` is 0).
+def near_words(docs: DataFrame, tokens: str = "tokens", window: int = 5) -> DataFrame:
+    """``(word, near, n)``: how often two words stand within ``window`` places of each other, in both directions.
 
-    Training runs on ``partitions`` tasks whose vectors are merged after each pass. Their number changes the
-    vectors, so it does not follow the size of the cluster.
-    The vocabulary itself is held by the driver, as MLlib's Word2Vec requires.
+    Each occurrence of a word also counts as near itself, so a word that always stands alone is listed too.
     """
-    w2v = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=tokens, outputCol="_vec",
-                   numPartitions=partitions)
-    return w2v.fit(docs.select(tokens))
+    pairs = F.flatten(F.transform(tokens, lambda word, at: F.transform(
+        F.slice(tokens, at + 1, window + 1), lambda near: F.struct(word.alias("word"), near.alias("near")))))
+    counts = docs.select(F.explode(pairs).alias("p")).groupBy("p.word", "p.near").agg(F.count(F.lit(1)).alias("n"))
+    both = F.array(F.struct("word", "near"), F.struct(F.col("near").alias("word"), F.col("word").alias("near")))
+    return counts.select("n", F.explode(both).alias("p")).groupBy("p.word", "p.near").agg(F.sum("n").alias("n"))
+
+
+def fit_word_vectors(docs: DataFrame, tokens: str = "tokens", size: int = 10, window: int = 5, max_iter: int = 5,
+                     reg: float = 0.01) -> DataFrame:
+    """``(word, vector)`` with ``size`` values for every word of the token lists; no row when there is no word."""
+    pairs = near_words(docs, tokens, window).select("word", "near", F.log1p("n").alias("score"))
+    pairs = materialize(pairs, work_dir(docs.sparkSession, "near-words"))
+    if pairs.isEmpty():
+        return docs.sparkSession.createDataFrame([], "word string, vector array<double>")
+    indexed = fx.IndexedRatings(pairs, "near", "word").materialize(work_dir(docs.sparkSession, "near-words-indexed"))
+    model = fx.als(size, max_iter, reg, implicit=True).fit(indexed.frame)
+    return fx.item_factor_vectors(model, indexed).select(F.col("mid").alias("word"), F.col("vec").alias("vector"))
 
 
-def embed(model: Word2VecModel, docs: DataFrame, tokens: str = "tokens", out: str = "vector") -> DataFrame:
-    """Each document's mean token vector as ``array<double>`` (repeated tokens weigh repeatedly)."""
-    scored = model.setInputCol(tokens).setOutputCol("_vec").transform(docs)
-    return scored.withColumn(out, vector_to_array("_vec")).drop("_vec")
+def embed(words: DataFrame, docs: DataFrame, tokens: str = "tokens", out: str = "vector", size: int = 10) -> DataFrame:
+    """``docs`` with each document's mean token vector as ``array<double>`` (repeated tokens weigh repeatedly).
+
+    Equal token lists are embedded once and share their vector. Documents without any known word are left out.
+    """
+    keyed = docs.withColumn("_list", F.sha2(F.to_json(tokens), 256))
+    counts = keyed.dropDuplicates(["_list"]).select("_list", F.explode(tokens).alias("word")) \
+        .groupBy("_list", "word").agg(F.count(F.lit(1)).alias("n"))
+    means = [F.sum(F.col("n") * F.col("vector")[i]) / F.sum("n") for i in range(size)]
+    return keyed.join(counts.join(words, "word").groupBy("_list").agg(F.array(*means).alias(out)), "_list").drop("_list")

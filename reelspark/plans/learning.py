@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeansModel
-from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,20 +25,19 @@ def embed_messages(spark: SparkSession, tables_dir: str, output_dir: str | None
     out = Outputs(spark, "embed_messages", output_dir)
     tokens = out.write_read("message_tokens", _message_tokens(spark, tables_dir)) \
         .filter(F.size("tokens") > 0)
-    model = emb.fit_word2vec(tokens)
-    model.write().overwrite().save(out.path("word2vec_model"))
-    return emb.embed(model, tokens).select("gid", "vector")
+    words = out.write_read("word_vectors", emb.fit_word_vectors(tokens))
+    return emb.embed(words, tokens).select("gid", "vector")
 
 
 def word2vec_example_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Embed movie descriptions with learned word vectors, save the model, reload it and embed again."""
+    """Embed movie descriptions with learned word vectors, save the vectors, reload them and embed again."""
     out = Outputs(spark, "word2vec_example_job", output_dir)
     movies = Inputs(spark, tables_dir)("movies", "mid", "descri").filter(F.col("descri").isNotNull())
     docs = movies.select("mid", emb.prose_tokens("descri").alias("tokens")).filter(F.size("tokens") > 0)
     docs = out.write_read("description_tokens", docs)
-    model = emb.fit_word2vec(docs)
-    model.write().overwrite().save(out.path("word2vec_model"))
-    reloaded = Word2VecModel.load(out.path("word2vec_model"))
+    words = out.write_read("word_vectors", emb.fit_word_vectors(docs))
+    out.write("first_embedding", emb.embed(words, docs).select("mid", "vector"))
+    reloaded = spark.read.parquet(out.path("word_vectors"))
     return emb.embed(reloaded, docs).select("mid", "vector")
 
 
@@ -82,8 +80,8 @@ def log_anomaly_job(spark: SparkSession, tables_dir: str, output_dir: str | None
                     n_urls: int = 10, max_steps: int = 20) -> DataFrame:
     """Cluster the requests of the ten slowest URLs by scaled metrics plus a message embedding.
 
-    Steps: message digests and tokens per request, 10-value Word2Vec embedding
-    (model saved), inner join with the requests, z-scores of ucpu, mem and rqt
+    Steps: message digests and tokens per request, 10-value word vectors
+    (saved), inner join with the requests, z-scores of ucpu, mem and rqt
     over the joined rows, the ten URLs of highest mean rqt, then a separate
     2-means per URL on the 13 features, clusters numbered by ascending mean rqt.
     """
@@ -91,9 +89,8 @@ def log_anomaly_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     out = Outputs(spark, "log_anomaly_job", output_dir)
     perf = read("perf_docs", *PERF_DOC_COLUMNS).filter(F.col("gid").isNotNull())
     tokens = out.write_read("message_tokens", _message_tokens(spark, tables_dir)).filter(F.size("tokens") > 0)
-    model = emb.fit_word2vec(tokens)
-    model.write().overwrite().save(out.path("word2vec_model"))
-    vectors = emb.embed(model, tokens).select("gid", F.col("vector").alias("embedding"))
+    words = out.write_read("word_vectors", emb.fit_word_vectors(tokens))
+    vectors = emb.embed(words, tokens).select("gid", F.col("vector").alias("embedding"))
     joined = out.write_read("joined_requests", perf.join(vectors, "gid").select(
         "gid", "url", "rqt", "ucpu", "mem", "embedding"))
     z = rq.zscore_columns(joined, METRICS)

@@ -6,7 +6,6 @@ import os
 
 import numpy as np
 import pytest
-from pyspark.ml.feature import Word2VecModel
 from pyspark.sql import functions as F
 
 from reelspark.operators import clustering as km
@@ -79,17 +78,70 @@ def test_explicit_als_beats_item_means_on_planted_factors(spark, scratch):
         assert all(r["score"] > 0 for r in lst) and all(a["score"] >= b["score"] for a, b in zip(lst, lst[1:]))
 
 
-def test_word_vectors_are_means_of_saved_model(spark, scratch):
-    # made-up token lists, with a repeated token and two equal lists
-    docs = spark.createDataFrame([(1, ["a", "b", "b"]), (2, ["c"]), (3, ["a", "b", "b"]), (4, ["d", "a"])],
+def test_documents_are_means_of_word_vectors(spark):
+    # made-up token lists, with a repeated token, two equal lists, a word that stands alone and no words at all
+    docs = spark.createDataFrame([(1, ["a", "b", "b"]), (2, ["c"]), (3, ["a", "b", "b"]), (4, ["d", "a"]), (5, []), (6, None)],
                                  "gid bigint, tokens array<string>")
-    model = emb.fit_word2vec(docs)
-    model.write().overwrite().save(os.path.join(scratch, "w2v"))
-    loaded = Word2VecModel.load(os.path.join(scratch, "w2v"))
-    words = {r["word"]: np.array(r["vector"].toArray()) for r in loaded.getVectors().collect()}
-    got = {r["gid"]: np.array(r["vector"]) for r in emb.embed(loaded, docs).collect()}
+    vectors = emb.fit_word_vectors(docs)
+    words = {r["word"]: np.array(r["vector"]) for r in vectors.collect()}
+    got = {r["gid"]: np.array(r["vector"]) for r in emb.embed(vectors, docs).collect()}
+    assert words.keys() == {"a", "b", "c", "d"} and got.keys() == {1, 2, 3, 4}
     assert np.allclose(got[1], (words["a"] + 2 * words["b"]) / 3)
-    assert np.allclose(got[1], got[3]) and all(len(v) == 10 and np.isfinite(v).all() for v in got.values())
+    assert np.array_equal(got[1], got[3]) and all(len(v) == 10 and np.isfinite(v).all() and v.any() for v in got.values())
+    assert emb.fit_word_vectors(docs.filter("gid > 4")).count() == 0
+
+
+def test_words_used_alike_have_similar_vectors(spark):
+    # made-up sentences over two sets of words that never stand together
+    rng = np.random.default_rng(3)
+    topics = [[f"{t}{i}" for i in range(8)] for t in "xy"]
+    rows = [([str(w) for w in rng.choice(topics[n % 2], 6)],) for n in range(400)]
+    words = {r["word"]: np.array(r["vector"]) for r in emb.fit_word_vectors(spark.createDataFrame(rows, "tokens array<string>")).collect()}
+    cosine = lambda a, b: words[a] @ words[b] / np.linalg.norm(words[a]) / np.linalg.norm(words[b])
+    within = [cosine(a, b) for t in topics for a in t for b in t if a < b]
+    across = [cosine(a, b) for a in topics[0] for b in topics[1]]
+    assert min(within) > max(across)
+
+
+def _means(tokens, words):
+    return np.mean([words[t] for t in tokens], axis=0)
+
+
+@pytest.mark.parametrize("job, key", [(learning.embed_messages, "gid"), (learning.word2vec_example_job, "mid")])
+def test_embedding_jobs_use_their_saved_vectors(spark, data_root, scratch, job, key):
+    rows = job(spark, os.path.join(data_root, "sf0.001"), scratch).collect()
+    words = {r["word"]: np.array(r["vector"]) for r in spark.read.parquet(f"{scratch}/word_vectors").collect()}
+    table = "message_tokens" if key == "gid" else "description_tokens"
+    tokens = [(r[key], r["tokens"]) for r in spark.read.parquet(f"{scratch}/{table}").collect() if r["tokens"]]
+    assert {w for _, t in tokens for w in t} == words.keys()
+    want = sorted((k, *np.round(_means(t, words), 6)) for k, t in tokens)
+    got = sorted((r[key], *np.round(r["vector"], 6)) for r in rows)
+    assert len(got) == len(want) > 0 and [g[0] for g in got] == [w[0] for w in want]
+    assert np.allclose([g[1:] for g in got], [w[1:] for w in want], atol=1e-5)
+
+
+def test_log_anomaly_job_follows_its_steps(spark, data_root, scratch):
+    tables = os.path.join(data_root, "sf0.001")
+    rows = learning.log_anomaly_job(spark, tables, scratch).collect()
+    tokens = {r["gid"]: r["tokens"] for r in spark.read.parquet(f"{scratch}/message_tokens").collect() if r["tokens"]}
+    words = {r["word"]: np.array(r["vector"]) for r in spark.read.parquet(f"{scratch}/word_vectors").collect()}
+    perf = [r for r in spark.read.parquet(os.path.join(tables, "perf_docs.parquet")).collect() if r["gid"] in tokens]
+    by_url: dict[str, list] = {}
+    for r in perf:
+        if r["url"] is not None and r["rqt"] is not None:
+            by_url.setdefault(r["url"], []).append(r["rqt"])
+    top = sorted(by_url, key=lambda u: (-np.mean(by_url[u]), u))[:10]
+    assert sorted(r["gid"] for r in rows) == sorted(r["gid"] for r in perf if r["url"] in top) and rows
+    # the written features are the scaled metrics and the message vector
+    stats = {c: (np.mean(v), np.std(v, ddof=1)) for c in learning.METRICS for v in [[r[c] for r in perf if r[c] is not None]]}
+    stored = spark.read.parquet(f"{scratch}/clustered_requests").collect()
+    assert len(stored) == len(rows)
+    for r in stored:
+        scaled = [0.0 if r[c] is None else (r[c] - stats[c][0]) / stats[c][1] for c in learning.METRICS]
+        assert np.allclose(r["features"], [*scaled, *_means(tokens[r["gid"]], words)], atol=1e-6)
+    for url in top:
+        groups = [[r["rqt"] for r in rows if r["url"] == url and r["prediction"] == k and r["rqt"] is not None] for k in (0, 1)]
+        assert groups[0] and (not groups[1] or np.mean(groups[0]) <= np.mean(groups[1]))
 
 
 def test_kmeans_example_properties(spark, data_root):
