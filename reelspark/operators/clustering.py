@@ -8,6 +8,7 @@ centres (k rows per group) travel to the driver, never the points.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -36,25 +37,26 @@ def lloyd(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
 
     Each step assigns every point to its nearest centre and moves each centre to
     the mean of its points (an empty cluster keeps its centre). Iteration stops
-    when no point changes its cluster or after ``max_steps``. Returns the points with ``cluster`` (their last assignment)
+    when the centres stop moving or after ``max_steps``. Returns the points with ``cluster`` (their last assignment)
     and ``dist2`` (squared distance to their cluster's final centre), and the
     final centres.
     """
     pts = materialize(points, work_dir(points.sparkSession, "cluster-points"))
-    before, current = None, [list(map(float, c)) for c in centres]
+    current = [list(map(float, c)) for c in centres]
+    assigned_with = current
     for _ in range(max_steps):
+        assigned_with = current
         idx, _ = nearest_centre(cols, current)
-        changed = F.lit(True) if before is None else idx != nearest_centre(cols, before)[0]
-        sums = (pts.select(idx.alias("k"), changed.alias("changed"), *cols).groupBy("k")
-                .agg(F.count(F.lit(1)).alias("n"), F.count_if("changed").alias("changes"), *[F.sum(c).alias(c) for c in cols]).collect())
-        if not any(row["changes"] for row in sums):
-            before = current
-            break
+        sums = (pts.select(idx.alias("k"), *cols).groupBy("k")
+                .agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in cols]).collect())
         moved = [list(c) for c in current]
         for row in sums:
             moved[row["k"]] = [row[c] / row["n"] for c in cols]
-        before, current = current, moved
-    return _label(pts, cols, before or current, current), current
+        # the order in which sums are added up changes their last digits even when no point changes its cluster
+        if all(math.isclose(a, b, rel_tol=1e-12) for new, old in zip(moved, current) for a, b in zip(new, old)):
+            break
+        current = moved
+    return _label(pts, cols, assigned_with, current), current
 
 
 def _label(pts: DataFrame, cols: Sequence[str], assigned_with, final) -> DataFrame:

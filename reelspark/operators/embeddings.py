@@ -34,13 +34,16 @@ def near_words(docs: DataFrame, tokens: str = "tokens", window: int = 5) -> Data
 def fit_word_vectors(docs: DataFrame, tokens: str = "tokens", size: int = 10, window: int = 5, max_iter: int = 5,
                      reg: float = 0.01) -> DataFrame:
     """``(word, vector)`` with ``size`` values for every word of the token lists; no row when there is no word."""
-    pairs = near_words(docs, tokens, window).select("word", "near", F.log1p("n").alias("score"))
-    pairs = materialize(pairs, work_dir(docs.sparkSession, "near-words"))
+    spark = docs.sparkSession
+    pairs = near_words(docs, tokens, window).select("word", "near", F.log1p("n").cast("float").alias("score"))
+    pairs = materialize(pairs, work_dir(spark, "near-words"))
     if pairs.isEmpty():
-        return docs.sparkSession.createDataFrame([], "word string, vector array<double>")
-    indexed = fx.IndexedRatings(pairs, "near", "word").materialize(work_dir(docs.sparkSession, "near-words-indexed"))
-    model = fx.als(size, max_iter, reg, implicit=True).fit(indexed.frame)
-    return fx.item_factor_vectors(model, indexed).select(F.col("mid").alias("word"), F.col("vec").alias("vector"))
+        return spark.createDataFrame([], "word string, vector array<double>")
+    words = materialize(fx.id_table(pairs, "word", "i"), work_dir(spark, "words"))
+    indexed = pairs.join(words, "word").join(words.select(F.col("word").alias("near"), F.col("i").alias("u")), "near")
+    model = fx.als(size, max_iter, reg, implicit=True).fit(materialize(indexed.select("u", "i", "score"), work_dir(spark, "near-indexes")))
+    factors = model.itemFactors.select(F.col("id").alias("i"), F.col("features").cast("array<double>").alias("vector"))
+    return words.join(factors, "i").select("word", "vector")
 
 
 def embed(words: DataFrame, docs: DataFrame, tokens: str = "tokens", out: str = "vector", size: int = 10) -> DataFrame:
