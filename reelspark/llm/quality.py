@@ -4,6 +4,7 @@ Counts over a document's words, lines and symbols give a base rule and a vector
 language and source, the centre and covariance of these vectors are estimated on the half of the
 documents that lie closest together (minimum covariance determinant), so junk cannot widen the estimate
 that should reject it. Documents too far from their group's centre, by Mahalanobis distance, are rejected.
+Groups with few documents are judged by wider ones, up to all documents.
 
 Everything is DataFrame expressions; one pass reads the texts, later passes read one short row per document.
 """
@@ -102,6 +103,40 @@ def _with_distance(rows: DataFrame, estimate: DataFrame) -> DataFrame:
     return joined.withColumn("distance", distance).select(*rows.columns, "distance")
 
 
+def _with_groups(rows: DataFrame, min_group: int, folder: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` keyed by the group that judges them, and the sound rows of each such group.
+
+    The group is the source in its language, else the language's small sources, else the whole language, else all
+    documents: the first with ``min_group`` sound rows, or the last. Languages differ in word length, so among
+    all documents it counts from the median of the language.
+    """
+    sizes = rows.groupBy("lang_key", "source_key").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    sizes = materialize(sizes, f"{folder}/sizes")
+    languages = rows.groupBy("lang_key").agg(
+        F.percentile_approx(F.when(~F.col("base_failed"), F.col("word_length")), 0.5, 1000).alias("usual_length"))
+    languages = materialize(sizes.groupBy("lang_key").agg(
+        F.sum("n").alias("total"), F.sum(F.when(F.col("n") < min_group, F.col("n")).otherwise(0)).alias("small"),
+        F.max(F.col("n") < min_group).alias("has_small")).join(languages, "lang_key"), f"{folder}/languages")
+    by_all = not languages.filter(F.col("total") < min_group).isEmpty()
+    group = F.when(F.col("n") >= min_group, F.col("source_key")).when(F.col("small") >= min_group, "*").when(
+        F.col("total") >= min_group, "**").otherwise("***")
+    by_language = F.col("has_small") & (F.col("small") < min_group) & (F.col("total") >= min_group)
+    known = materialize(sizes.join(languages, "lang_key").select(
+        "lang_key", "source_key", "usual_length", group.alias("group"),
+        F.array_distinct(F.array_compact(F.array(group, F.when(by_language, "**"), F.lit("***" if by_all else None)))).alias("groups")),
+        f"{folder}/groups")  # with its size known, Spark broadcasts it if it fits
+    joined = rows.join(known, ["lang_key", "source_key"])
+
+    def keyed(found: DataFrame) -> DataFrame:
+        over_all = F.col("group") == "***"
+        length = F.when(over_all, F.col("word_length") - F.coalesce("usual_length", F.lit(0.0))).otherwise(F.col("word_length"))
+        return found.withColumns({"lang_key": F.when(over_all, "***").otherwise(F.col("lang_key")), "source_key": F.col("group"),
+                                  "word_length": length}).select(rows.columns)
+
+    members = joined.filter(~F.col("base_failed")).withColumn("group", F.explode("groups"))
+    return keyed(joined), keyed(members)
+
+
 def quality_verdicts(docs: DataFrame, max_distance: float = 6.0, min_group: int = 100, steps: int = 4) -> DataFrame:
     """``doc_id``, the counts, ``base_failed``, ``distance`` and ``kept`` per row of ``docs``.
 
@@ -111,9 +146,9 @@ def quality_verdicts(docs: DataFrame, max_distance: float = 6.0, min_group: int
 
     The base rule fails texts of fewer than 50 words, and texts with more than half of their words in
     repeated windows. Others are kept unless their distance exceeds ``max_distance``. Sources with fewer
-    than ``min_group`` such documents in a language are judged together; if these are still too few, only
-    the base rule applies and the distance is null. Null texts count as empty, null languages and sources
-    as groups of their own.
+    than ``min_group`` such documents in a language are judged together; if these are still too few, by the whole
+    language, and if that is too small, by all documents. The distance is null only if every document fails the
+    base rule. Null texts count as empty, null languages and sources as groups of their own.
     """
     spark = docs.sparkSession
     folder = work_dir(spark, "quality")
@@ -123,19 +158,13 @@ def quality_verdicts(docs: DataFrame, max_distance: float = 6.0, min_group: int
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     rows = materialize(counted.select("*", failed.alias("base_failed"), *_rates()), f"{folder}/counts")
 
-    sound = rows.filter(~F.col("base_failed"))
-    large = sound.groupBy("lang_key", "source_key").count().filter(F.col("count") >= min_group).select(
-        "lang_key", "source_key", F.lit(True).alias("large"))
-    rows = rows.join(large, ["lang_key", "source_key"], "left").withColumn(
-        "source_key", F.when(F.col("large"), F.col("source_key")).otherwise("*")).drop("large")
-    sound = rows.filter(~F.col("base_failed"))
-
+    rows, sound = _with_groups(rows, min_group, folder)
     medians = sound.groupBy("lang_key", "source_key").agg(
-        *[F.percentile_approx(r, 0.5, 1000).alias(f"m{i}") for i, r in enumerate(RATES)], F.count("*").alias("n"))
+        *[F.percentile_approx(r, 0.5, 1000).alias(f"m{i}") for i, r in enumerate(RATES)])
     spreads = [F.lit(FLOORS[i] if i == j else 0.0).alias(f"l{i}{j}") for i in range(len(RATES)) for j in range(i + 1)]
-    estimate = materialize(medians.filter(F.col("n") >= min_group).drop("n").select("*", *spreads), f"{folder}/0")
+    estimate = materialize(medians.select("*", *spreads), f"{folder}/0")
     for step in range(1, steps + 1):
-        near = _with_distance(sound, estimate).filter("distance is not null")
+        near = _with_distance(sound, estimate)
         edge = near.groupBy("lang_key", "source_key").agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
         edge = materialize(edge, f"{folder}/edge{step}")  # with its size known, Spark broadcasts it if it fits
         core = near.join(edge, ["lang_key", "source_key"]).filter(F.col("distance") <= F.col("edge"))
