@@ -2,14 +2,14 @@
 
 Assignments of secrets, access keys and long hex strings are reported wherever they stand. Account names,
 random-looking strings and endpoints are common in clean text, so they are weak candidates: an identifier and
-a secret within the same scope of characters confirm each other, and a confirmed pair confirms the endpoints in
-its scope. Parts are joined as intervals, by blocks of positions within a document, so the work grows
+a secret within the same scope of characters confirm each other if they are different strings, and a confirmed
+pair confirms the endpoints in its scope. Parts are joined as intervals, by blocks of positions within a document, so the work grows
 with the parts per scope and not with the parts per document squared.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelspark.session import materialize, work_dir
@@ -55,14 +55,18 @@ def _listed(found: Column) -> Column:
     return F.array_join(F.transform(F.sort_array(found), lambda s: F.concat_ws(":", names[s["rank"]], s["start"], s["stop"])), ",")
 
 
-def _within(parts: DataFrame, others: DataFrame, scope: int) -> DataFrame:
-    """The rows of ``parts`` that start within ``scope`` characters of a row of ``others`` in the same document."""
+def _within(parts: DataFrame, others: DataFrame, scope: int, apart: bool = False) -> DataFrame:
+    """The rows of ``parts`` that start within ``scope`` characters of a row of ``others`` in the same document.
+
+    With ``apart``, rows whose spans overlap do not count.
+    """
     block = (F.col("start") / scope).cast("int")
-    near = others.select(F.col("row").alias("row_"), F.col("start").alias("start_"), F.explode(
+    near = others.select(F.col("row").alias("row_"), F.col("start").alias("start_"), F.col("stop").alias("stop_"), F.explode(
         F.array(block - 1, block, block + 1)).alias("block_"))
-    return parts.withColumn("block", block).join(
-        near, (F.col("row") == F.col("row_")) & (F.col("block") == F.col("block_")) & (F.abs(F.col("start") - F.col("start_")) <= scope),
-        "left_semi").drop("block")
+    close = (F.col("row") == F.col("row_")) & (F.col("block") == F.col("block_")) & (F.abs(F.col("start") - F.col("start_")) <= scope)
+    if apart:
+        close &= (F.col("start") >= F.col("stop_")) | (F.col("stop") <= F.col("start_"))
+    return parts.withColumn("block", block).join(near, close, "left_semi").drop("block")
 
 
 def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
@@ -80,10 +84,11 @@ def find_secrets(docs: DataFrame, scope: int = 200) -> DataFrame:
     rows = materialize(rows, work_dir(docs.sparkSession, "secrets"))  # fixes the row numbers
 
     parts = rows.filter(F.size("weak") > 0).select("row", F.explode(F.concat("base", "weak")).alias("part")).select("row", "part.*")
-    identifiers, secrets = parts.filter("rank in (1, 3)"), parts.filter("rank in (0, 2, 4)")
-    # an access key is itself random-looking: the same characters cannot confirm themselves
-    secrets = secrets.join(parts.filter("rank = 1").select("row", "start", "stop"), ["row", "start", "stop"], "left_anti")
-    known, confirmed = _within(identifiers, secrets, scope), _within(secrets, identifiers, scope)
+    # access keys and many account ids are random-looking themselves: a string inside an identifier is no secret
+    named = F.max(F.when(F.col("rank").isin(1, 3), F.col("stop"))).over(Window.partitionBy("row").orderBy("start"))
+    secrets = parts.withColumn("named", named).filter("rank in (0, 2) or rank = 4 and (named is null or named <= start)").drop("named")
+    identifiers = parts.filter("rank in (1, 3)")
+    known, confirmed = _within(identifiers, secrets, scope, apart=True), _within(secrets, identifiers, scope, apart=True)
     endpoints = _within(parts.filter("rank = 5"), confirmed, scope)
     linked = known.unionByName(confirmed).unionByName(endpoints).filter("rank >= 3").groupBy("row").agg(
         F.collect_set(F.struct("start", "rank", "stop")).alias("linked"))
