@@ -25,6 +25,7 @@ ARC_FIELDS = {
     b"1": ("url", "ip", "date", "content_type", "length"),
     b"2": ("url", "ip", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"),
 }
+ADDRESS = re.compile(rb"[0-9A-Fa-f]*[.:][0-9A-Fa-f.:]+")
 RECORD_END = "\r\n\r\n"
 CAPTURE_SCHEMA = ("record_id string, url string, ip string, date string, content_type string, http_header binary, payload binary, "
                   "payload_bytes long, payload_digest string")
@@ -47,7 +48,8 @@ def iso_date(digits: str) -> str:
 def parse_arc(data: bytes, name: str) -> Iterator[tuple]:
     """Captures of one ARC file, in the columns of `CAPTURE_SCHEMA`.
 
-    A URL may contain spaces. Bytes that are no record are passed over up to the next record line, and
+    A URL may contain spaces and lack a scheme. A line of prose can end like a record line ("in May 2001 about 500"), so a
+    URL without colon needs an IP address or a full date beside it. Bytes that are no record are passed over up to the next record line, and
     a record cut off by the end of the file is left out.
     """
     fields, at = ARC_FIELDS[b"1"], 0
@@ -55,7 +57,8 @@ def parse_arc(data: bytes, name: str) -> Iterator[tuple]:
         end = data.find(b"\n", at)
         line = data[at:end if end >= 0 else len(data)].rstrip(b"\r")
         parts = line.rsplit(b" ", 4 if line.startswith(b"filedesc:") else len(fields) - 1)
-        if end < 0 or not parts[-1].isdigit() or len(parts) < 5 or not re.fullmatch(rb"\d{4,14}", parts[2]) or b":" not in parts[0]:
+        if end < 0 or not parts[-1].isdigit() or len(parts) < 5 or not re.fullmatch(rb"\d{4,14}", parts[2]) or not (
+                b":" in parts[0] or ADDRESS.fullmatch(parts[1]) or len(parts[2]) == 14):
             at = end + 1 if end >= 0 else len(data)
             continue
         block = data[end + 1:end + 1 + int(parts[-1])]

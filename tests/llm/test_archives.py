@@ -33,6 +33,11 @@ def test_both_versions_and_damage():
     assert iso_date("200102030405061") == "2001-02-03T04:05:06Z"
 
 
+def test_urls_without_a_scheme():
+    data = version_block(1) + record(b"www.example.com/a", b"2001", OK) + b"seen in May 2001 about 500\n" + record(b"b", b"20010203", OK)
+    assert [r[1] for r in parse_arc(data, "one")] == ["www.example.com/a", "b"]
+
+
 def test_round_trip_with_revisits(spark, scratch):
     long = b"same page " * 20
     files = [
