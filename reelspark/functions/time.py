@@ -34,8 +34,8 @@ def epoch_to_timestamp(c) -> Column:
 
 
 def utc_date_of_epoch(c) -> Column:
-    """UTC calendar date of a seconds-or-milliseconds epoch number (independent of session zone)."""
-    return F.date_from_unix_date(F.floor(epoch_seconds(c) / 86400).cast("int"))
+    """UTC calendar date of a seconds-or-milliseconds epoch number (independent of session zone); null beyond the range of dates."""
+    return F.date_from_unix_date(F.floor(epoch_seconds(c) / 86400).try_cast("int"))
 
 
 def yearmonth_of_epoch(c) -> Column:

@@ -45,9 +45,9 @@ def rating_counts(ratings: DataFrame) -> DataFrame:
 
 
 def monthly_rating_counts(ratings: DataFrame) -> DataFrame:
-    """``(yearmonth, mid, count)`` per UTC month of the rating time."""
-    return (ratings.filter(F.col("timestamp").isNotNull() & F.col("mid").isNotNull())
-            .groupBy(yearmonth_of_epoch("timestamp").alias("yearmonth"), "mid")
+    """``(yearmonth, mid, count)`` per UTC month of the rating time; ratings at no possible date are left out."""
+    return (ratings.filter(F.col("mid").isNotNull()).select("mid", yearmonth_of_epoch("timestamp").alias("yearmonth"))
+            .filter(F.col("yearmonth").isNotNull()).groupBy("yearmonth", "mid")
             .agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -109,9 +109,9 @@ def genre_monthly_trends(movies: DataFrame, ratings: DataFrame,
     Ratings are first reduced to one row per (movie, month) with a count and a
     score sum; only those rows meet the (up to twenty-fold) genre expansion.
     """
-    r = ratings.filter(F.col("score").isNotNull() & F.col("timestamp").isNotNull()
-                       & F.col("mid").isNotNull())
-    per_movie = (r.groupBy("mid", yearmonth_of_epoch("timestamp").alias("yearmonth"))
+    r = ratings.filter(F.col("score").isNotNull() & F.col("mid").isNotNull()) \
+        .select("mid", "score", yearmonth_of_epoch("timestamp").alias("yearmonth")).filter(F.col("yearmonth").isNotNull())
+    per_movie = (r.groupBy("mid", "yearmonth")
                  .agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s")))
     joined = per_movie.join(movies_by_genre(movies, genres), "mid")
     return (joined.groupBy("genre", "yearmonth")

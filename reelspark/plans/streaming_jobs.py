@@ -7,6 +7,7 @@ running it again with the same folder resumes after the last committed batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelspark.operators.similarity import write_movie_similarity
 from reelspark.plans.common import Inputs, Outputs
@@ -29,50 +30,51 @@ def stream_recent_ratings(spark: SparkSession, tables_dir: str, output_dir: str
     use_utc(spark)
     out = Outputs(spark, "stream_recent_ratings", output_dir)
     lists = rs.recent_events_stream(rs.record_stream(spark, tables_dir))
-    rs.run_available(lists.writeStream.outputMode("update").foreachBatch(rs.ListSink(out.path("lists"))),
-                     out.path("_checkpoint"))
-    return rs.latest_lists(spark, out.path("lists"))
+    latest = rs.LatestRows(spark, out.path("lists"), ["uid"])
+    rs.run_available(lists.writeStream.outputMode("update").foreachBatch(latest.write), out.path("_checkpoint"))
+    return latest.latest()
 
 
-def _windowed(spark: SparkSession, tables_dir: str, job: str, output_dir: str | None) -> rs.WindowedEventSink:
+def _window_totals(spark: SparkSession, tables_dir: str, job: str, output_dir: str | None, duration: str,
+                   slide: str | None, by_movie: bool) -> DataFrame:
     use_utc(spark)
     out = Outputs(spark, job, output_dir)
-    return rs.run_windowed_events(rs.record_stream(spark, tables_dir), out.path("windows"),
-                                  out.path("_checkpoint"))
+    return rs.run_window_totals(rs.record_stream(spark, tables_dir), out.path("windows"), out.path("_checkpoint"), duration, slide, by_movie)
 
 
 def stream_batch_averages(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Event count and mean score per 15-second event-time window and movie."""
-    return _windowed(spark, tables_dir, "stream_batch_averages", output_dir).batch_averages()
+    totals = _window_totals(spark, tables_dir, "stream_batch_averages", output_dir, "15 seconds", None, True)
+    return totals.select("window_start", "window_end", "mid", "n", (F.col("s") / F.col("n")).alias("avg_score"))
 
 
 def stream_sliding_sum(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Global score sum and event count per 60-second window sliding by 15 seconds."""
-    return _windowed(spark, tables_dir, "stream_sliding_sum", output_dir).sliding_sums()
+    totals = _window_totals(spark, tables_dir, "stream_sliding_sum", output_dir, "60 seconds", "15 seconds", False)
+    return totals.select("window_start", "window_end", F.col("s").alias("score_sum"), "n")
 
 
 def stream_sliding_rows(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every rating event once per 60-second window (sliding by 15 seconds) that contains it."""
-    return _windowed(spark, tables_dir, "stream_sliding_rows", output_dir).sliding_rows()
+    use_utc(spark)
+    out = Outputs(spark, "stream_sliding_rows", output_dir)
+    return rs.run_window_rows(rs.record_stream(spark, tables_dir), out.path("rows"), out.path("_checkpoint"), "60 seconds", "15 seconds")
 
 
 def streaming_recommender_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Re-rank each rating user's similar unseen movies against their recent ratings as events stream in."""
-    read = Inputs(spark, tables_dir)
     out = Outputs(spark, "streaming_recommender_job", output_dir)
-    write_movie_similarity(read("movies", "mid", "genres"), out.path("movie_similarity"))
-    rated = spark.read.parquet(rs.cluster_rated_pairs(read("ratings", "uid", "mid"), out.path("rated_pairs")))
-    sink = rs.RecommenderSink(spark, out.path("stream"), rated, out.path("movie_similarity"))
-    rs.run_recommender(rs.record_stream(spark, tables_dir), sink, out.path("_checkpoint"), out.path("rejects"))
-    return sink.latest()
+    sims = write_movie_similarity(Inputs(spark, tables_dir)("movies", "mid", "genres"), out.path("movie_similarity"))
+    return rs.run_recommender(rs.record_stream(spark, tables_dir), rs.stored_rating_stream(spark, tables_dir),
+                              rs.RecommenderSink(spark, out.path("stream"), sims), out.path("_checkpoint"), out.path("rejects"))
 
 
 def live_movie_stats_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each movie's rating count and mean score current while rating events stream in."""
+    use_utc(spark)
     out = Outputs(spark, "live_movie_stats_job", output_dir)
-    sink = rs.MovieStatsSink(spark, out.path("movie_stats"), Inputs(spark, tables_dir)("ratings", "uid", "mid", "score"))
-    rs.run_available(rs.record_stream(spark, tables_dir).writeStream.foreachBatch(sink), out.path("_checkpoint"))
-    return sink.latest()
+    return rs.run_movie_stats(rs.record_stream(spark, tables_dir), rs.stored_rating_stream(spark, tables_dir),
+                              out.path("movie_stats"), out.path("_checkpoint"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)

@@ -4,11 +4,13 @@ Sources are any streaming DataFrame of ``(offset, arrival, value)`` records:
 a Kafka topic in production (``value`` cast to string), Parquet files here.
 
 Delivery is at least once: a record can be redelivered with the same offset,
-and a micro-batch can be retried after a failure. Every sink below is keyed by
-the batch id (a retry overwrites its own output) and every event is deduplicated
-by offset against the events already stored, so replays never double count.
-The event ledger lives in the shared output folder, not in executor memory, so
-late events of any age still land in their own windows.
+and a micro-batch can be retried after a failure. Events are therefore counted
+by offset in the state that Spark keeps per key, and every sink is keyed by the
+batch id, so that a retry overwrites its own output. State has no watermark:
+late events of any age count.
+
+Stored ratings enter the state once, as a second stream that is read in the
+first batch. No later batch reads the rating table.
 """
 
 from __future__ import annotations
@@ -20,17 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from reelspark.operators.realtime import recommend
-from reelspark.operators.similarity import read_movie_similarity
+from reelspark.operators.similarity import MovieSimilarity
 from reelspark.sources import rating_log
 
 RECORD_SCHEMA = "offset bigint, arrival timestamp, value string"
-EVENT_COLUMNS = ["offset", "arrival", "uid", "mid", "score", "event_time"]
+RATING_SCHEMA = "uid bigint, mid bigint, score double"
 
 
 def record_stream(spark: SparkSession, folder: str, file_glob: str = "rating_log.parquet",
-                  max_files_per_trigger: int | None = None) -> DataFrame:
+                  max_files_per_trigger: int | None = None, schema: str = RECORD_SCHEMA) -> DataFrame:
     """A file stream of log records: Parquet files, or folders of them, matching ``file_glob`` under ``folder``."""
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     # a pattern may match a single file or a folder, where a plain path must name a folder
@@ -38,6 +40,11 @@ def record_stream(spark: SparkSession, folder: str, file_glob: str = "rating_log
     return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
+def stored_rating_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored rating table as a stream: all of it in the first batch, nothing afterwards."""
+    return record_stream(spark, folder, "ratings.parquet", schema=RATING_SCHEMA)
+
+
 def kafka_record_stream(spark: SparkSession, servers: str, topic: str,
                         starting_offsets: str = "latest") -> DataFrame:
     """A Kafka topic as log records (needs the Kafka connector on the classpath).
@@ -73,52 +80,60 @@ def relay_rating_payloads(records: DataFrame, sink_path: str, checkpoint: str,
     return run_available(writer, checkpoint)
 
 
-# ---------------------------------------------------------------- event ledger
+def start_rejects(records: DataFrame, path: str, checkpoint: str):
+    """Start a query that sets malformed rating records aside under ``path``."""
+    return (rating_log.rating_rejects(records).writeStream.format("parquet").option("path", path)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-class EventLedger:
-    """Deduplicated rating events stored per batch id under ``folder``.
 
-    ``add(batch_events, batch_id)`` keeps the events whose offset is not stored
-    by an earlier batch, writes them as partition ``batch_id`` (overwriting a
-    failed attempt of the same batch) and returns them.
+# ---------------------------------------------------------------- latest rows by key
+
+class LatestRows:
+    """Rows of a stream by key, where a later batch replaces all rows of the keys it touched.
+
+    Batches are kept in generations of ``every`` batches. A generation starts with one table of everything
+    that was current before it, so reading the latest rows takes at most that table and ``every`` batches,
+    however long the stream has run. Writing a batch again replaces it.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
+    def __init__(self, spark: SparkSession, folder: str, keys: list[str], every: int = 20):
+        self.spark, self.folder, self.keys, self.every = spark, folder.rstrip("/"), keys, every
 
-    def _stored(self, before: int | None = None) -> DataFrame | None:
+    def _generation(self) -> int:
+        """The newest generation whose first table is complete."""
         try:
-            df = self.spark.read.parquet(self.folder)
-        except AnalysisException:  # no batch written yet
-            return None
-        return df.filter(F.col("batch_id") < before) if before is not None else df
-
-    def all_events(self) -> DataFrame:
-        stored = self._stored()
-        if stored is None:
-            return self.spark.createDataFrame([], "offset bigint, arrival timestamp, uid bigint, mid bigint, "
-                                                  "score double, event_time timestamp, batch_id bigint")
-        return stored
-
-    def add(self, batch_events: DataFrame, batch_id: int) -> DataFrame:
-        new = rating_log.distinct_events(batch_events)
-        earlier = self._stored(before=batch_id)
-        if earlier is not None:
-            # a redelivered record repeats an offset at least the batch's smallest one; the bound is
-            # pushed to the Parquet scan, so files of older batches are skipped by their statistics
-            lowest = batch_events.agg(F.min("offset")).first()[0]
-            if lowest is not None:
-                new = new.join(earlier.filter(F.col("offset") >= lowest).select("offset"), "offset", "left_anti")
-        path = f"{self.folder}/batch_id={batch_id}"
-        new.select(*EVENT_COLUMNS).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
+            return self.spark.read.parquet(f"{self.folder}/started").agg(F.max("generation")).first()[0]
+        except AnalysisException:  # none but the first, which has no such table
+            return 0
+
+    def _read(self, name: str, generation: int, before: int | None) -> DataFrame:
+        rows = self.spark.read.parquet(f"{self.folder}/{name}/{generation}")
+        return rows if before is None else rows.filter(F.col("batch_id") < before)
+
+    def _put(self, rows: DataFrame, touched: DataFrame, generation: int, batch_id: int) -> None:
+        rows.write.mode("overwrite").parquet(f"{self.folder}/rows/{generation}/batch_id={batch_id}")
+        touched.select(*self.keys).distinct().write.mode("overwrite").parquet(f"{self.folder}/touched/{generation}/batch_id={batch_id}")
+
+    def write(self, rows: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
+        """Store the rows of a batch. Keys in ``touched`` without rows lose those they had."""
+        generation = batch_id // self.every
+        if generation > self._generation():
+            current = self.latest()
+            self._put(current, current, generation, generation * self.every - 1)
+            self.spark.range(1).write.mode("overwrite").parquet(f"{self.folder}/started/generation={generation}")
+        self._put(rows, rows if touched is None else touched, generation, batch_id)
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The current rows, or those that were current before batch ``before`` of the newest generation."""
+        generation = self._generation()
+        last = self._read("touched", generation, before).groupBy(*self.keys).agg(F.max("batch_id").alias("batch_id"))
+        return self._read("rows", generation, before).join(last, [*self.keys, "batch_id"], "left_semi").drop("batch_id")
 
 
 # ---------------------------------------------------------------- windowed aggregates
 
-def window_partials(events: DataFrame, duration: str, slide: str | None, by_movie: bool) -> DataFrame:
-    """Per-window count and score sum of some events (partial aggregates to merge later)."""
+def window_totals(events: DataFrame, duration: str, slide: str | None, by_movie: bool) -> DataFrame:
+    """Number of events and sum of scores per event-time window (and movie): ``(window_start, window_end, [mid], n, s)``."""
     w = F.window("event_time", duration, slide) if slide else F.window("event_time", duration)
     keys = [w.alias("w")] + (["mid"] if by_movie else [])
     agg = events.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("score").alias("s"))
@@ -126,53 +141,27 @@ def window_partials(events: DataFrame, duration: str, slide: str | None, by_movi
                       *(["mid"] if by_movie else []), "n", "s")
 
 
-def merge_window_partials(partials: DataFrame, by_movie: bool) -> DataFrame:
-    keys = ["window_start", "window_end"] + (["mid"] if by_movie else [])
-    return partials.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-
-
 def window_rows(events: DataFrame, duration: str, slide: str) -> DataFrame:
     """Every event once per sliding window that contains it."""
     w = F.window("event_time", duration, slide)
-    return events.select(w.alias("w"), *EVENT_COLUMNS).select(
+    return events.select(w.alias("w"), "offset", "uid", "mid", "score", "event_time").select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
         "offset", "uid", "mid", "score", "event_time")
 
 
-class WindowedEventSink:
-    """foreachBatch sink: ledger the batch's new events, then append window partials and rows."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.ledger = EventLedger(spark, f"{self.folder}/events")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        events = rating_log.rating_events(batch)
-        new = self.ledger.add(events, batch_id)
-        window_partials(new, "15 seconds", None, True).write.mode("overwrite") \
-            .parquet(f"{self.folder}/tumbling_15s/batch_id={batch_id}")
-        window_partials(new, "60 seconds", "15 seconds", False).write.mode("overwrite") \
-            .parquet(f"{self.folder}/sliding_60s/batch_id={batch_id}")
-        window_rows(new, "60 seconds", "15 seconds").write.mode("overwrite") \
-            .parquet(f"{self.folder}/sliding_rows/batch_id={batch_id}")
-
-    def batch_averages(self) -> DataFrame:
-        merged = merge_window_partials(self.spark.read.parquet(f"{self.folder}/tumbling_15s"), True)
-        return merged.select("window_start", "window_end", "mid", "n", (F.col("s") / F.col("n")).alias("avg_score"))
+def run_window_totals(records: DataFrame, folder: str, checkpoint: str, duration: str, slide: str | None, by_movie: bool) -> DataFrame:
+    """Keep ``window_totals`` of all valid events current under ``folder`` and return them."""
+    totals = window_totals(rating_log.distinct_events(rating_log.rating_events(records)), duration, slide, by_movie)
+    store = LatestRows(records.sparkSession, folder, ["window_start", "window_end"] + (["mid"] if by_movie else []))
+    run_available(totals.writeStream.outputMode("update").foreachBatch(store.write), checkpoint)
+    return store.latest()
 
-    def sliding_sums(self) -> DataFrame:
-        merged = merge_window_partials(self.spark.read.parquet(f"{self.folder}/sliding_60s"), False)
-        return merged.select("window_start", "window_end", F.col("s").alias("score_sum"), "n")
 
-    def sliding_rows(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder}/sliding_rows").drop("batch_id")
-
-
-def run_windowed_events(records: DataFrame, folder: str, checkpoint: str) -> WindowedEventSink:
-    sink = WindowedEventSink(records.sparkSession, folder)
-    run_available(records.writeStream.foreachBatch(sink), checkpoint)
-    return sink
+def run_window_rows(records: DataFrame, path: str, checkpoint: str, duration: str, slide: str) -> DataFrame:
+    """Append ``window_rows`` of all valid events to ``path`` and return them."""
+    rows = window_rows(rating_log.distinct_events(rating_log.rating_events(records)), duration, slide)
+    run_available(rows.writeStream.format("parquet").option("path", path), checkpoint)
+    return records.sparkSession.read.parquet(path)
 
 
 # ---------------------------------------------------------------- per-user recent events (keyed state)
@@ -211,176 +200,112 @@ def recent_events_stream(records: DataFrame) -> DataFrame:
     return kept.select("uid", "rank", "mid", "score", F.timestamp_micros("event_us").alias("event_time"), "offset")
 
 
-class ListSink:
-    """foreachBatch sink storing each batch's per-user lists under its batch id."""
-
-    def __init__(self, folder: str):
-        self.folder = folder.rstrip("/")
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.folder}/batch_id={batch_id}")
-
-
-def latest_lists(spark: SparkSession, folder: str, key: str = "uid") -> DataFrame:
-    """For each key, the rows written by the latest batch that touched it."""
-    stored = spark.read.parquet(folder)
-    last = stored.groupBy(key).agg(F.max("batch_id").alias("batch_id"))
-    return stored.join(last, [key, "batch_id"], "left_semi").drop("batch_id")
-
-
 # ---------------------------------------------------------------- real-time recommendations
 
-def cluster_rated_pairs(ratings: DataFrame, path: str, files: int | None = None) -> str:
-    """Write the stored (uid, mid) pairs range-partitioned and sorted by uid.
-
-    Each file then covers its own uid range and holds two narrow columns, so looking up the users of a
-    micro-batch reads less than the rating table.
-    """
-    pairs = ratings.select("uid", "mid").filter(F.col("uid").isNotNull() & F.col("mid").isNotNull()).distinct()
-    n = files or max(1, ratings.sparkSession.sparkContext.defaultParallelism)
-    pairs.repartitionByRange(n, "uid").sortWithinPartitions("uid", "mid").write.mode("overwrite").parquet(path)
-    return path
-
-
-HISTORY_STATE = ("last_offset bigint, last_mid bigint, offsets array<bigint>, mids array<bigint>, "
-                 "scores array<double>, times array<bigint>, rated array<bigint>")
-HISTORY_OUT = ("uid bigint, last_mid bigint, recent_mids array<bigint>, recent_scores array<double>, "
-               "rated array<bigint>")
 RECENT_FOR_SCORING = 20
 
 
-def _track_user(key, batches, state):
-    """Fold a user's new events into their history: latest event, 20 most recent events, movies rated.
+def user_history_stream(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per micro-batch, the history of every user it touched: ``(uid, last_mid, recent, rated)``.
 
-    A redelivered event is recognised by its offset while it is among the kept
-    events; once it has dropped out, it is older than every kept one and cannot
-    re-enter, and re-adding its movie to the rated set changes nothing. Plain
-    Python lists keep the per-user cost small.
+    ``last_mid`` is the movie of the latest event, ``recent`` holds the latest 20 events and ``rated`` every movie that
+    the user rated, in the stream or in the ``stored`` ratings. Both streams meet in one aggregation by user, whose
+    state is the user's own history. Sets make redelivered events count once. Users without events are left out.
     """
-    events = {}
-    if state.exists:
-        last_offset, last_mid, offsets, mids, scores, times, rated = state.get
-        events = {o: (t, o, m, sc) for o, m, sc, t in zip(offsets, mids, scores, times)}
-        rated = set(rated)
-    else:
-        last_offset, last_mid, rated = -1, None, set()
-    for pdf in batches:
-        for o, m, sc, t in zip(pdf["offset"].tolist(), pdf["mid"].tolist(), pdf["score"].tolist(),
-                               pdf["event_us"].tolist()):
-            events[o] = (t, o, m, sc)
-            rated.add(m)
-            if o > last_offset:
-                last_offset, last_mid = o, m
-    kept = sorted(events.values(), reverse=True)[:RECENT_FOR_SCORING]
-    rated_list = sorted(rated)
-    state.update((last_offset, last_mid, [e[1] for e in kept], [e[2] for e in kept], [e[3] for e in kept],
-                  [e[0] for e in kept], rated_list))
-    yield pd.DataFrame({"uid": [key[0]], "last_mid": [last_mid], "recent_mids": [[e[2] for e in kept]],
-                        "recent_scores": [[e[3] for e in kept]], "rated": [rated_list]})
-
-
-def user_history_stream(records: DataFrame) -> DataFrame:
-    """Per micro-batch, the updated history of every user with new valid events (keyed state)."""
-    return _timed_events(records).groupBy("uid").applyInPandasWithState(
-        _track_user, HISTORY_OUT, HISTORY_STATE, "update", GroupStateTimeout.NoTimeout)
+    events = _timed_events(records).select("uid", F.struct("offset", "mid", "score", "event_us").alias("event"))
+    known = stored.select("uid", "mid").filter("uid is not null")
+    histories = events.unionByName(known, allowMissingColumns=True).groupBy("uid").agg(
+        F.collect_set("event").alias("events"), F.collect_set("mid").alias("stored"))
+    by_time = F.transform("events", lambda e: F.struct(e["event_us"].alias("t"), e["offset"].alias("o"), e["mid"].alias("mid"), e["score"].alias("score")))
+    return histories.filter(F.size("events") > 0).select(
+        "uid", F.array_max("events")["mid"].alias("last_mid"),
+        F.transform(F.slice(F.sort_array(by_time, asc=False), 1, RECENT_FOR_SCORING), lambda e: F.struct(
+            e["mid"].alias("r_mid"), e["score"].alias("r_score"))).alias("recent"),
+        F.array_union(F.transform("events", lambda e: e["mid"]), "stored").alias("rated"))
 
 
 class RecommenderSink:
     """foreachBatch sink of the real-time recommender, fed by ``user_history_stream``.
 
-    Each batch row is a touched user's history as kept in keyed state: latest
-    event, 20 most recent events and the movies rated through events. The sink
-    adds the user's stored ratings, re-ranks their candidates and stores the
-    list under the batch id together with the touched users, so a user whose
-    new list is empty still replaces the old one. Similarities are re-read on
-    every batch. Work per batch grows with the batch, not with the stream.
-
-    Stored ratings are looked up only for the touched users, by a semi join.
+    It re-ranks the candidates of each touched user and stores the list with the touched users, so a user
+    whose new list is empty still loses the old one. Work per batch grows with the batch, not with the
+    stream or the rating table.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, rated_pairs: DataFrame, sims_path: str):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.rated_pairs = rated_pairs
-        self.sims_path = sims_path
+    def __init__(self, spark: SparkSession, folder: str, sims: MovieSimilarity):
+        self.spark, self.folder, self.sims = spark, folder.rstrip("/"), sims
+        self.lists = LatestRows(spark, f"{self.folder}/lists", ["uid"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        path = f"{self.folder}/touched/batch_id={batch_id}"
+        path = f"{self.folder}/histories/batch_id={batch_id}"
         batch.write.mode("overwrite").parquet(path)
         users = self.spark.read.parquet(path)
-        requests = users.select("uid", F.col("last_mid").alias("mid"))
-        recent = users.select("uid", F.inline(F.arrays_zip(F.col("recent_mids").alias("r_mid"),
-                                                           F.col("recent_scores").alias("r_score"))))
-        rated = users.select("uid", F.explode("rated").alias("mid")) \
-            .unionByName(self.rated_pairs.join(users.select("uid"), "uid", "left_semi")).distinct()
-        lists = recommend(requests, recent, rated, read_movie_similarity(self.spark, self.sims_path))
-        lists.write.mode("overwrite").parquet(f"{self.folder}/lists/batch_id={batch_id}")
-
-    def latest(self) -> DataFrame:
-        touched = self.spark.read.parquet(f"{self.folder}/touched").select("uid", "batch_id")
-        last = touched.groupBy("uid").agg(F.max("batch_id").alias("batch_id"))
-        lists = self.spark.read.parquet(f"{self.folder}/lists")
-        return lists.join(last, ["uid", "batch_id"], "left_semi").drop("batch_id")
-
-
-def run_recommender(records: DataFrame, sink: RecommenderSink, checkpoint: str, rejects_path: str):
+        lists = recommend(users.select("uid", F.col("last_mid").alias("mid")), users.select("uid", F.inline("recent")),
+                          users.select("uid", F.explode("rated").alias("mid")), self.sims)
+        self.lists.write(lists, batch_id, touched=users)
+
+
+def run_recommender(records: DataFrame, stored: DataFrame, sink: RecommenderSink, checkpoint: str, rejects_path: str) -> DataFrame:
     """Run the recommender on everything available: malformed records to ``rejects_path``, lists via ``sink``.
 
     The two sinks are independent streaming queries over the same source, each with its own checkpoint;
-    they run side by side.
+    they run side by side. Returns the latest lists.
     """
-    rejects = (rating_log.rating_rejects(records).writeStream.format("parquet").option("path", rejects_path)
-               .option("checkpointLocation", f"{checkpoint}/rejects").trigger(availableNow=True).start())
-    histories = (user_history_stream(records).writeStream.outputMode("update").foreachBatch(sink)
-                 .option("checkpointLocation", f"{checkpoint}/histories").trigger(availableNow=True).start())
+    rejects = start_rejects(records, rejects_path, f"{checkpoint}/rejects")
+    run_available(user_history_stream(records, stored).writeStream.outputMode("update").foreachBatch(sink), f"{checkpoint}/histories")
     rejects.awaitTermination()
-    histories.awaitTermination()
-    return histories
+    return sink.lists.latest()
 
 
 # ---------------------------------------------------------------- live movie statistics
 
-class MovieStatsSink:
-    """foreachBatch sink that keeps each movie's rating count and score sum, on top of the stored ratings.
+def rated_pair_stream(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per micro-batch, what each touched pair of user and movie adds to its movie: ``(mid, n, s)``.
 
-    A movie counts for a user with the score of the greatest offset. A batch therefore takes back what each of its
-    pairs counted before (its stored ratings, or its last event) and adds the new score, once per stored row.
-    Every batch writes a new version of the statistics from the version before it, so a retry changes nothing.
-    ``ratings`` must stay as they were at the first start.
+    A pair counts with the score of its event of greatest offset, once per stored row, and with its stored scores
+    while it has no event. Everything carries the time of the batch that brought it, which a retried batch
+    keeps. What the pair counted for before is therefore known from its own state, and is taken back.
     """
-
-    def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
-        self.spark, self.folder, self.ratings = spark, folder.rstrip("/"), ratings
-        stored = ratings.filter("score IS NOT NULL").groupBy("mid").agg(F.count("score").alias("n"), F.sum("score").alias("s"))
-        self._write("stats", -1, stored)
-        self._write("pairs", -1, spark.createDataFrame([], "uid bigint, mid bigint, offset bigint, score double, copies bigint"))
-
-    def _write(self, name: str, batch_id: int, df: DataFrame) -> DataFrame:
-        path = f"{self.folder}/{name}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self._write("rejects", batch_id, rating_log.rating_rejects(batch))
-        keys = ["uid", "mid"]
-        new = rating_log.rating_events(batch).groupBy(*keys).agg(F.max(F.struct("offset", "score")).alias("new"))
-        seen = (self.spark.read.parquet(f"{self.folder}/pairs").filter(F.col("batch_id") < batch_id)
-                .join(new.select(*keys), keys, "left_semi").groupBy(*keys).agg(F.max(F.struct("offset", "score")).alias("old")))
-        stored = self.ratings.join(new.select(*keys), keys, "left_semi").groupBy(*keys) \
-            .agg(F.count(F.lit(1)).alias("copies"), F.count("score").alias("n"), F.sum("score").alias("s"))
-        changed = self._write("pairs", batch_id, new.join(seen, keys, "left").join(stored, keys, "left")
-                              .filter("old IS NULL OR new.offset > old.offset")
-                              .select(*keys, "new.*", F.coalesce("copies", F.lit(1)).alias("copies"), "n", "s",
-                                      F.col("old.score").alias("old_score")))
-        first = F.col("old_score").isNull()
-        deltas = changed.select("mid", F.when(first, F.col("copies") - F.coalesce("n", F.lit(0))).otherwise(0).alias("n"),
-                                (F.col("copies") * F.col("score") - F.when(first, F.coalesce("s", F.lit(0.0)))
-                                 .otherwise(F.col("copies") * F.col("old_score"))).alias("s"))
-        before = self.spark.read.parquet(f"{self.folder}/stats/batch_id={batch_id - 1}")
-        self._write("stats", batch_id, before.unionByName(deltas).groupBy("mid").agg(F.sum("n").alias("n"), F.sum("s").alias("s")))
-
-    def latest(self) -> DataFrame:
-        """``(mid, n, avg_score)`` after the last batch."""
-        stats = self.spark.read.parquet(f"{self.folder}/stats")
-        last = stats.agg(F.max("batch_id")).first()[0]
-        return stats.filter(F.col("batch_id") == F.lit(last)).select("mid", "n", (F.col("s") / F.col("n")).alias("avg_score"))
+    now = F.current_timestamp()
+    events = rating_log.rating_events(records).select("uid", "mid", F.struct("offset", "score", now.alias("seen")).alias("event"))
+    known = stored.select("uid", "mid", F.struct("score", now.alias("seen")).alias("row"))
+    pairs = events.unionByName(known, allowMissingColumns=True).groupBy("uid", "mid").agg(
+        F.collect_set("event").alias("events"), F.count("row").alias("copies"), F.count("row.score").alias("n"),
+        F.sum("row.score").alias("s"), F.min("row.seen").alias("stored_at"))
+    pairs = pairs.withColumn("now", now)
+    old_events = F.filter("events", lambda e: e["seen"] < F.col("now"))
+
+    def counted(events: Column, stored_yet: Column, of_event: Column, of_rows: Column) -> Column:
+        return F.when(F.size(events) > 0, of_event).when(stored_yet, of_rows).otherwise(0)
+
+    was_stored = F.coalesce(F.col("stored_at") < F.col("now"), F.lit(False))
+    copies = F.greatest("copies", F.lit(1))
+    copies_before = F.when(was_stored, copies).otherwise(1)
+    rows_sum = F.coalesce("s", F.lit(0.0))
+    return pairs.select(
+        "mid",
+        (counted(F.col("events"), F.lit(True), copies, F.col("n")) - counted(old_events, was_stored, copies_before, F.col("n"))).alias("n"),
+        (counted(F.col("events"), F.lit(True), copies * F.array_max("events")["score"], rows_sum)
+         - counted(old_events, was_stored, copies_before * F.array_max(old_events)["score"], rows_sum)).alias("s"))
+
+
+def run_movie_stats(records: DataFrame, stored: DataFrame, folder: str, checkpoint: str) -> DataFrame:
+    """Keep each movie's rating count and mean score current; malformed records go to ``folder/rejects``.
+
+    A batch rewrites the totals of the movies it touched. Returns ``(mid, n, avg_score)``.
+    """
+    store = LatestRows(records.sparkSession, f"{folder}/stats", ["mid"])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        changes = batch.groupBy("mid").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        if batch_id > 0:
+            changes = changes.withColumn("touched", F.lit(True)).unionByName(
+                store.latest(before=batch_id).withColumn("touched", F.lit(False)))
+            changes = changes.groupBy("mid").agg(F.sum("n").alias("n"), F.sum("s").alias("s"), F.max("touched").alias("touched"))
+            changes = changes.filter("touched").drop("touched")
+        store.write(changes, batch_id)
+
+    rejects = start_rejects(records, f"{folder}/rejects", f"{checkpoint}/rejects")
+    run_available(rated_pair_stream(records, stored).writeStream.outputMode("update").foreachBatch(add), f"{checkpoint}/pairs")
+    rejects.awaitTermination()
+    return store.latest().filter("n > 0").select("mid", "n", (F.col("s") / F.col("n")).alias("avg_score"))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from reelspark.operators import search, stats
-from reelspark.plans import events, factorization, statistics, streaming_jobs
+from reelspark.plans import catalog, events, factorization, statistics, streaming_jobs
 from reelspark.streaming.rating_stream import topic_offset
 
 
@@ -60,3 +60,15 @@ def test_large_ids_and_null_scores(spark, scratch):
     for name in ("rating_counts", "monthly_rating_counts"):
         table = spark.read.parquet(f"{scratch}/out/{name}")
         assert table.agg(F.sum(table.columns[-1])).first()[0] == 60
+
+
+def test_rating_times_beyond_any_date_have_no_month(spark, small_dir, scratch):
+    rows = [(1, 7, 4.0, 2**62), (1, 7, 3.0, -2**62), (2, 7, 5.0, 1_600_000_000), (2, 8, 1.0, None)]
+    spark.createDataFrame(rows, "uid long, mid long, score double, timestamp long").write.parquet(f"{scratch}/ratings.parquet")
+    spark.createDataFrame([(7, "Drama"), (8, "Drama")], "mid long, genres string").write.parquet(f"{scratch}/movies.parquet")
+    spark.createDataFrame([(1,), (2,)], "uid long").write.parquet(f"{scratch}/users.parquet")
+    spark.read.parquet(f"{small_dir}/tags.parquet").write.parquet(f"{scratch}/tags.parquet")
+    counts = {(r.yearmonth, r.mid): r["count"] for r in statistics.monthly_rating_counts(spark, scratch).collect()}
+    assert counts == {(202009, 7): 1}
+    for job in (statistics.statistics_job, statistics.hot_movies, statistics.genre_monthly_trends, catalog.user_activity_summary):
+        assert job(spark, scratch).collect()
