@@ -41,7 +41,7 @@ def fit_word_vectors(docs: DataFrame, tokens: str = "tokens", size: int = 10, wi
         return spark.createDataFrame([], "word string, vector array<double>")
     words = materialize(fx.id_table(pairs, "word", "i"), work_dir(spark, "words"))
     indexed = pairs.join(words, "word").join(words.select(F.col("word").alias("near"), F.col("i").alias("u")), "near")
-    model = fx.als(size, max_iter, reg, implicit=True).fit(materialize(indexed.select("u", "i", "score"), work_dir(spark, "near-indexes")))
+    model = fx.fit_als(materialize(indexed.select("u", "i", "score"), work_dir(spark, "near-indexes")), size, max_iter, reg, implicit=True)
     factors = model.itemFactors.select(F.col("id").alias("i"), F.col("features").cast("array<double>").alias("vector"))
     return words.join(factors, "i").select("word", "vector")
 

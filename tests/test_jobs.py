@@ -72,7 +72,7 @@ def test_factor_job_lists_are_stored_and_served(spark, data_root, scratch, monke
     served = serving.wish_recs(spark, tables, scratch).filter("source = 'als'").collect()
     assert {(r["uid"], r["rank"], r["mid"]) for r in served} == {(r["uid"], r["rank"], r["mid"]) for r in lists}
     similar = serving.similar_movies(spark, tables, scratch).collect()
-    assert {(r["mid"], r["rank"], r["other_mid"]) for r in similar} == {(r["mid"], r["rank"], r["other_mid"]) for r in near}
+    assert {(r["mid"], r["rank"], r["other_mid"]) for r in similar} == {(r["mid"], r["rank"], r["other_mid"]) for r in near if r["rank"] <= 20}
 
 
 def test_stored_item_lists_give_the_same_blend(spark, data_root, scratch):

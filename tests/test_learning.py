@@ -61,7 +61,7 @@ def test_explicit_als_beats_item_means_on_planted_factors(spark, scratch):
     ratings = spark.createDataFrame(rows, "uid bigint, mid bigint, score double, timestamp bigint")
     indexed = fx.IndexedRatings(ratings).materialize(os.path.join(scratch, "als"))
     train, test = indexed.frame.randomSplit([0.8, 0.2], seed=7)
-    model = fx.als(10, 5, 0.1).fit(train)
+    model = fx.fit_als(train.cache(), 10, 5, 0.1)
     predicted = fx.predict_pairs(model, test)
     als_rmse = fx.holdout_error(predicted).first()["rmse"]
     means = train.groupBy("i").agg(F.avg("score").alias("m"))
