@@ -9,6 +9,8 @@ from reelspark.operators import maintenance as m
 from reelspark.operators import stats
 from reelspark.plans.common import Inputs, Outputs
 from reelspark.plans.events import RATING_EVENTS_SQL
+from reelspark.session import materialize, work_dir
+from reelspark.sources.buckets import BucketedTable
 from reelspark.sources.rating_log import distinct_events, rating_events
 
 REQUEST_COLUMNS = ("request_id", "ts", "route", "uid", "username", "mid", "tag", "genres")
@@ -82,11 +84,19 @@ def close_accounts(users: DataFrame, closed: DataFrame, output_dir: str | None =
 
 
 def upsert_ratings(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the logged rating events into the rating table and write it."""
+    """Merge the logged rating events into the rating table, kept in buckets under ``output_dir``.
+
+    The first run writes the whole table. With the same folder, later runs rewrite only the buckets that their events fall
+    into, and a repeated run changes nothing.
+    """
     read = Inputs(spark, tables_dir)
+    stored = BucketedTable(spark, Outputs(spark, "upsert_ratings", output_dir).path("ratings"), ["uid", "mid"])
     events = distinct_events(rating_events(read("rating_log", "offset", "arrival", "value")))
-    merged = m.upsert_ratings(read("ratings", "uid", "mid", "score", "timestamp"), events)
-    return Outputs(spark, "upsert_ratings", output_dir).write_read("ratings", merged)
+    if stored.exists():
+        stored.change(materialize(events, work_dir(spark, "rating-events")), m.upsert_ratings)
+    else:
+        stored.create(m.upsert_ratings(read("ratings", "uid", "mid", "score", "timestamp"), events))
+    return stored.read()
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
