@@ -11,6 +11,7 @@ import pytest
 
 import brute
 from reelspark.operators import search
+from reelspark.operators.text_index import TextIndex
 from reelspark.plans import serving
 
 
@@ -116,3 +117,45 @@ def test_more_like_this_lists(spark, data_root):
     rows = serving.more_like_this(spark, os.path.join(data_root, "sf0.001")).collect()
     assert rows
     assert all(r["mid"] != r["other_mid"] and r["score"] > 0 and 1 <= r["rank"] <= 10 for r in rows)
+
+
+def test_stored_index_answers_like_a_fresh_search(spark, small_dir, scratch):
+    fresh = sorted(map(tuple, serving.search_movies(spark, small_dir).collect()))
+    assert fresh and sorted(map(tuple, serving.search_movies(spark, small_dir, scratch).collect())) == fresh
+    stored = serving.search_movies(spark, small_dir, scratch)
+    assert sorted(map(tuple, stored.collect())) == fresh
+    assert not any("movies.parquet" in f for f in stored.inputFiles())
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_index_after_new_tags_equals_one_built_at_once(spark, data_root, scratch, folder):
+    tables = os.path.join(data_root, folder)
+    read = lambda name: pq.read_table(os.path.join(tables, f"{name}.parquet")).to_pylist()
+    fields = ("name", "descri", "genres", "actors", "directors")
+    texts: dict[int, dict] = {}
+    for m in read("movies"):
+        own = texts.setdefault(m["mid"], {f: None for f in fields})
+        for f in fields:
+            own[f] = max((t for t in (own[f], m[f]) if t is not None), default=None)
+    tags = collections.defaultdict(set)
+    for t in read("tags"):
+        tags[t["mid"]].add((t["tag"] or "").strip(" \t\n\r\x0b\x0c"))
+    sent = {r["request_id"]: r for r in read("api_requests") if r["route"] == "newtag"}
+    want = collections.Counter()
+    for mid, own in texts.items():
+        own["tags"] = "|".join(sorted(tags[mid]) + [r["tag"] for r in sent.values() if r["mid"] == mid and None not in (r["uid"], r["tag"])])
+        for field, text in own.items():
+            want.update((field, term, mid) for term in brute.words(text))
+    for _ in range(2):  # a second run finds the index and the tags already there
+        got = {(r["field"], r["term"], r["mid"]): r["tf"] for r in serving.search_index_job(spark, tables, scratch).collect()}
+        assert got == dict(want)
+    assert spark.read.parquet(f"{scratch}/search_results").count() > 0
+
+
+def test_search_reads_the_buckets_of_its_terms(spark, scratch):
+    docs = spark.createDataFrame([(i, f"word{i} common") for i in range(200)], "doc long, text string")
+    index = TextIndex(spark, scratch, buckets=32)
+    index.build(docs, ["text"])
+    query = spark.createDataFrame([("word7",)], "term string")
+    assert [tuple(r) for r in index.read(query).collect()] == [("text", "word7", 7, 1)]
+    assert index.terms.read(query).count() < 50 and index.terms.read().count() == 400
