@@ -46,12 +46,7 @@ def add_preferences(spark: SparkSession, tables_dir: str, output_dir: str | None
     out = Outputs(spark, "add_preferences", output_dir)
     users = read("users", "uid", "username", "first", "timestamp", "prefgenres")
     changed = out.write_read("changed_users", m.add_preferences(users, read("api_requests", *REQUEST_COLUMNS)))
-    merged = (users.join(changed.withColumnRenamed("prefgenres", "_p").withColumnRenamed("first", "_f"),
-                         "uid", "left")
-              .select("uid", "username", F.coalesce("_f", "first").alias("first"), "timestamp",
-                      F.when(F.col("_f").isNotNull(), F.col("_p")).otherwise(F.col("prefgenres"))
-                      .alias("prefgenres")))
-    out.write("users", merged)
+    out.write("users", m.with_preferences(users, changed))
     return changed
 
 
@@ -71,6 +66,22 @@ def delete_tags(spark: SparkSession, tables_dir: str, output_dir: str | None = N
     return Outputs(spark, "delete_tags", output_dir).write_read("tags", remaining)
 
 
+def apply_requests_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply a batch of service requests of every kind in the order they were sent.
+
+    Writes the user, tag and rating tables afterwards and the rejected registrations; returns the number of rows that
+    each request changed.
+    """
+    read = Inputs(spark, tables_dir)
+    out = Outputs(spark, "apply_requests_job", output_dir)
+    after = m.apply_requests(read("users", "uid", "username", "first", "timestamp", "prefgenres"), read("tags", "uid", "mid", "tag", "timestamp"),
+                             read("ratings", "uid", "mid", "score", "timestamp"), read("api_requests", *REQUEST_COLUMNS))
+    for name in ("users", "tags", "ratings"):
+        out.write(name, getattr(after, name))
+    out.write("rejected_registrations", after.rejected)
+    return out.write_read("changes", after.changes)
+
+
 def withdraw_movies(movies: DataFrame, withdrawn: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Remove every row of the movies listed in ``withdrawn``; write the remaining catalog."""
     out = Outputs(movies.sparkSession, "withdraw_movies", output_dir)
