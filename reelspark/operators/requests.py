@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.functions.text import clean_log_text, replace_chars_with_space, split_words
+from reelspark.functions.text import clean_log_text, replace_chars_with_space, split_words, trim_ws
 from reelspark.functions.time import iso_utc
 from reelspark.operators.ranking import global_top_k
 
@@ -188,3 +188,19 @@ def concat_distinct(df: DataFrame, key: str, col: str, sep: str = "_") -> DataFr
     """``(key, col)``: the distinct non-null values per key, sorted by code point, joined by ``sep``."""
     return (df.filter(F.col(key).isNotNull() & F.col(col).isNotNull()).groupBy(key)
             .agg(F.array_join(F.array_sort(F.collect_set(col)), sep).alias(col)))
+
+
+def call_chain_times(perf: DataFrame) -> DataFrame:
+    """``(path, depth, n, total_rqt, n_end)``: response time of every leading part of the call chains.
+
+    ``perf`` has ``stk``, calls separated by ``>`` with the outermost first, and ``rqt`` as text. ``n`` records start with the
+    path and ``n_end`` are exactly it. Equal chains are added up before they are cut into paths.
+    """
+    calls = F.filter(F.transform(F.split("stk", ">"), trim_ws), lambda c: c != "")
+    timed = perf.filter(F.col("stk").isNotNull() & F.col("rqt").cast("string").rlike(r"^[0-9]+(\.[0-9]+)?$"))
+    chains = timed.select(calls.alias("calls"), F.col("rqt").cast("double").alias("rqt")).filter(F.size("calls") > 0) \
+        .groupBy("calls").agg(F.count(F.lit(1)).alias("n"), F.sum("rqt").alias("total"))
+    paths = chains.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size("calls")))).select(
+        F.array_join(F.slice("calls", 1, F.col("depth")), " > ").alias("path"), "depth", "n", "total",
+        F.when(F.col("depth") == F.size("calls"), F.col("n")).otherwise(0).alias("end"))
+    return paths.groupBy("path", "depth").agg(F.sum("n").alias("n"), F.sum("total").alias("total_rqt"), F.sum("end").alias("n_end"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeansModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from reelspark.operators import embeddings as emb
 from reelspark.operators import requests as rq
 from reelspark.plans.common import Inputs, Outputs
 from reelspark.plans.logs import PERF_DOC_COLUMNS, SERVER_DOC_COLUMNS
+from reelspark.session import materialize, work_dir
 
 METRICS = ["ucpu", "mem", "rqt"]
 
@@ -67,15 +70,57 @@ def kmeans_example_job(spark: SparkSession, tables_dir: str, output_dir: str | N
     return scored.select(*[F.col("values")[i].alias(c) for i, c in enumerate(METRICS)], "cluster", "dist2")
 
 
-def load_vectors(lines: DataFrame, col: str = "value") -> DataFrame:
-    """Whitespace-separated numbers per line to ``values`` (array<double>) and an MLlib vector."""
+def load_vectors(lines: DataFrame, col: str = "value", label_last: bool = False) -> DataFrame:
+    """Whitespace-separated numbers per line to ``values`` (array<double>) and an MLlib vector.
+
+    With ``label_last`` the last number of a line becomes ``label`` instead.
+    """
     values = F.transform(F.filter(F.split(F.trim(F.col(col)), r"\s+"), lambda t: t != ""),
                          lambda t: t.try_cast("double"))
     parsed = lines.select(values.alias("values")).filter(
-        (F.size("values") > 0) & F.forall("values", lambda v: v.isNotNull()))
+        (F.size("values") > int(label_last)) & F.forall("values", lambda v: v.isNotNull()))
+    if label_last:
+        parsed = parsed.select(F.element_at("values", -1).alias("label"), F.slice("values", 1, F.size("values") - 1).alias("values"))
     return km.to_vectors(parsed, "values")
 
 
+INPUTS = ["ucpu", "mem", "sqlc", "sqlt", "rps"]
+
+
+def slow_request_model_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None, steady: float = 5.0) -> DataFrame:
+    """Learn from earlier days which requests take more than three seconds, and score those of the latest day.
+
+    Inputs are the metrics other than the response time, on a scale that tames large values, whether each is missing, and how often
+    requests to the same path were slow before (drawn towards the overall share as if by ``steady`` further requests). The
+    training points are written as lines of numbers, label last, and the model learns from the lines read back.
+    """
+    out = Outputs(spark, "slow_request_model_job", output_dir)
+    finite = lambda c: c.isNotNull() & (F.abs(c.cast("double")) < float("inf"))
+    perf = Inputs(spark, tables_dir)("perf_docs", "gid", "url", "timestamp", "rqt", *INPUTS)
+    day = F.to_date(rq.doc_time("timestamp")).alias("day")
+    rows = perf.filter(finite(F.col("rqt"))).withColumn("slow", F.col("rqt") > 3).withColumn("day", day).filter("day is not null")
+    path = F.substring_index(F.regexp_replace(F.coalesce("url", F.lit("")), r"^[A-Z]+\s+|\s+HTTP/[0-9.]+$", ""), "?", 1)
+    rows = materialize(rows.withColumn("path", path), work_dir(spark, "requests"))
+    last = rows.agg(F.max("day")).first()[0]
+    past = rows.filter(F.col("day") < F.lit(last))
+    share = past.agg(F.avg(F.col("slow").cast("double"))).first()[0]
+    if share is None:
+        return rows.limit(0).select("gid", "url", "rqt", "slow", F.lit(0.0).alias("probability"))
+
+    before = past.groupBy("path").agg(F.count(F.lit(1)).alias("seen"), F.count_if("slow").alias("was_slow"))
+    known = rows.join(before, "path", "left").withColumn("slow_path", (F.coalesce("was_slow", F.lit(0)) + steady * share) / (F.coalesce("seen", F.lit(0)) + steady))
+    numbers = [F.when(finite(F.col(c)), F.asinh(F.col(c).cast("double"))).otherwise(0.0) for c in INPUTS] + [
+        F.when(finite(F.col(c)), 0.0).otherwise(1.0) for c in INPUTS] + [F.col("slow_path")]
+    known = known.withColumn("numbers", F.array(*numbers))
+    text = F.concat_ws(" ", F.transform("numbers", lambda x: x.cast("string")), F.col("slow").cast("int").cast("string"))
+    lines = out.write("training_points", known.filter(F.col("day") < F.lit(last)).select(text.alias("value")), fmt="text")
+    model = LogisticRegression(maxIter=50, regParam=1e-3).fit(load_vectors(spark.read.text(lines), label_last=True))
+    model.write().overwrite().save(out.path("model"))
+    latest = km.to_vectors(known.filter(F.col("day") == F.lit(last)), "numbers")
+    scored = model.transform(latest).withColumn("probability", vector_to_array("probability")[1])
+    return out.write_read("scored_requests", scored.select("gid", "url", "rqt", "slow", "probability"))
+
+
 def log_anomaly_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                     n_urls: int = 10, max_steps: int = 20) -> DataFrame:
     """Cluster the requests of the ten slowest URLs by scaled metrics plus a message embedding.

@@ -79,6 +79,12 @@ def process_logs_job(spark: SparkSession, tables_dir: str, output_dir: str | Non
                                                          "request_time", "request_url")
 
 
+def call_chain_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Response time and number of records for every code path in the performance log's call chains."""
+    rows, _ = logs.parse_perf_lines(Inputs(spark, tables_dir)("perf_lines", "line"))
+    return rq.call_chain_times(rows)
+
+
 def request_error_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per URL template and hour: requests, share slower than three seconds and share of server errors."""
     access, _ = logs.parse_access_lines(Inputs(spark, tables_dir)("access_lines", "line"))
