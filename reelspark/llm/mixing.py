@@ -36,7 +36,8 @@ def poisson_table(mean: Column) -> Column:
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, temperature: float = 2.0) -> DataFrame:
     """``mix_source, draws, chances``: how often each source's documents repeat, as ``draws`` Poisson numbers.
 
-    ``weights`` gives the target share of text per source (any positive scale; sources not named get none).
+    ``weights`` gives the target share of text per source (any positive scale; sources not named get none, so
+    nothing that has text is left if no weight belongs to a source with text).
     Without it, the target is the source's own share to the power ``1 / temperature``, which raises small
     sources. Text is measured in characters; the mix has as many characters as ``docs``, on average.
     """
@@ -49,7 +50,8 @@ def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, t
         target = F.coalesce(named[F.col("mix_source")], F.lit(0.0))
     sizes = sizes.withColumn("target", F.when(F.col("size") > 0, target).otherwise(0.0))
     total = sizes.agg(F.sum("size").alias("all_size"), F.sum("target").alias("all_target"))
-    rate = F.when(F.col("size") > 0, F.col("target") / F.col("all_target") * F.col("all_size") / F.col("size")).otherwise(1.0)
+    rate = F.when(F.col("size") > 0, F.coalesce(
+        F.try_divide("target", "all_target"), F.lit(0.0)) * F.col("all_size") / F.col("size")).otherwise(1.0)
     rates = sizes.join(F.broadcast(total)).withColumn("rate", rate)  # total is one row
     rates = rates.withColumn("draws", F.greatest(F.ceil(F.col("rate") / STEP), F.lit(1)).cast("int"))
     return rates.select("mix_source", "rate", "draws", poisson_table(F.col("rate") / F.col("draws")).alias("chances"))

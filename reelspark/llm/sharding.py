@@ -38,11 +38,12 @@ def lookup_table(shards: list[str], slots: int = SLOTS) -> list[int]:
 
 
 def assign_shards(docs: DataFrame, shards: list[str], slots: int = SLOTS) -> DataFrame:
-    """``docs`` with a ``shard`` column, rows of one shard together and in hashed order within it.
+    """``docs`` with a ``shard`` column, rows of one shard together and in hashed order within each task.
 
     ``docs`` needs ``doc_id``; an existing ``shard`` column is replaced, all others are kept. Rows that
     repeat a ``doc_id`` go to the same shard, as do all rows without one. The lookup table has ``slots`` rows,
-    whatever the data, and is broadcast.
+    whatever the data, and is broadcast. A shard too large for one task is split over several, as adaptive
+    execution measures it.
     """
     spark = docs.sparkSession
     owners = ",".join(map(str, lookup_table(shards, slots)))
@@ -54,7 +55,7 @@ def assign_shards(docs: DataFrame, shards: list[str], slots: int = SLOTS) -> Dat
     )
     placed = docs.drop("shard").withColumn(slot, F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int"))
     placed = placed.join(F.broadcast(table), slot).withColumn("shard", F.col(name))
-    return placed.repartition("shard").sortWithinPartitions("shard", slot).drop(slot, name)
+    return placed.hint("rebalance", F.col("shard")).sortWithinPartitions("shard", slot).drop(slot, name)
 
 
 def write_shards(docs: DataFrame, path: str, shards: list[str], slots: int = SLOTS) -> None:

@@ -75,13 +75,13 @@ def _sample(rows: DataFrame, limit: int) -> DataFrame:
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = None, max_positive: int = 4000,
-                   max_unlabelled: int = 12000, max_terms: int = 1000, min_lift: float = 4.0,
-                   min_share: float = 0.015) -> ToxicityModel:
+                   max_unlabelled: int = 12000, max_terms: int = 1000,
+                   min_lift: float = 4.0) -> ToxicityModel:
     """Train on the texts of ``docs`` that ``labels`` (``doc_id, toxic``) confirms as toxic, and on unlabelled texts.
 
     The sample is bounded by ``max_positive`` and ``max_unlabelled`` texts and ``max_terms`` terms. A term
-    counts if it occurs in ``min_share`` of the confirmed texts (and in three of them), and more often than
-    in unlabelled ones by ``min_lift`` standard errors. ``prior`` is the share of toxic texts; by default the
+    counts if it occurs in three confirmed texts, and more often than in unlabelled ones by ``min_lift``
+    standard errors. ``prior`` is the share of toxic texts; by default the
     share among all labels given. Labels that are null, contradict each other or name no document are
     ignored. Without any confirmed text, the model scores all texts by the prior alone (0.1 without labels).
     """
@@ -112,8 +112,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, prior: float | None = Non
     top = (
         sample.select("positive", F.explode("terms").alias("term")).groupBy("term")
         .agg(F.count_if("positive").alias("hits"), F.count("*").alias("n"))
-        .filter(F.col("hits") >= max(3, min_share * sizes[True]))
-        .withColumn("lift", (F.col("hits") / sizes[True] - (F.col("n") - F.col("hits")) / sizes[False]) / spread)
+        .filter(F.col("hits") >= 3)
+        .withColumn("lift", F.try_divide(F.col("hits") / sizes[True] - (F.col("n") - F.col("hits")) / sizes[False], spread))  # null if in all texts
         .filter(F.col("lift") >= min_lift).orderBy(F.desc("lift"), "term").limit(max_terms).select("term").collect()
     )
     names = {r["term"]: i for i, r in enumerate(top)}
