@@ -12,7 +12,6 @@ the models' mean is the classifier. Only bucket weights, never texts, reach Spar
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
