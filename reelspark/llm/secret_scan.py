@@ -25,12 +25,15 @@ CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*[0-9])(?=[A-Z0-9+/_-]*[a-z])(?
 ENDPOINT = r"[a-z][a-z0-9+]{1,9}://[^\s\"'<>]+"
 KINDS = ("assign", "access", "hex", "identifier", "candidate", "endpoint")
 SPAN = "array<struct<start:int,rank:int,stop:int>>"
+#: Matches added up together, see `spans`.
+RUN = 500
 
 
 def spans(text: Column, pattern: str, rank: int, least: int = 0) -> Column:
     """Position of every leftmost non-overlapping match, in code points; ``least`` is the least length of group 1.
 
-    Splitting by the pattern gives the text between its matches, so adding up lengths gives their positions.
+    Splitting by the pattern gives the text between its matches, so adding up lengths gives their positions. An
+    array is copied whenever it grows, so spans are gathered in runs of `RUN` matches before they join the rest.
     """
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) if least else found
@@ -45,7 +48,16 @@ def spans(text: Column, pattern: str, rank: int, least: int = 0) -> Column:
         return F.struct(stop.alias("at"), F.when(wanted, F.concat(F.coalesce(acc["spans"], F.array().cast(SPAN)), span)).otherwise(
             acc["spans"]).alias("spans"))
 
-    matched = F.when(text.rlike(pattern), F.aggregate(parts, begin, add, lambda acc: acc["spans"]))
+    def add_run(acc: Column, run: Column) -> Column:
+        found = F.aggregate(run, F.struct(acc["at"].alias("at"), F.lit(None).cast(SPAN).alias("spans")), add)
+        return F.transform(F.array(found), lambda f: F.struct(f["at"].alias("at"), F.when(f["spans"].isNull(), acc["spans"]).otherwise(
+            F.concat(F.coalesce(acc["spans"], F.array().cast(SPAN)), f["spans"])).alias("spans")))[0]
+
+    def located(p: Column) -> Column:
+        in_runs = F.transform(F.sequence(F.lit(1), F.size(p), F.lit(RUN)), lambda i: F.slice(p, i, RUN))
+        return F.aggregate(in_runs, begin, add_run, lambda acc: acc["spans"])
+
+    matched = F.when(text.rlike(pattern), F.transform(F.array(parts), located)[0])
     return F.coalesce(matched, F.array().cast(SPAN))
 
 
