@@ -34,7 +34,7 @@ def global_top_k(df: DataFrame, order: Sequence[Column], k: int,
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "rank", rank_type: str = "int") -> DataFrame:
     """Exact ranks 1..n over the whole table without a single-partition window.
 
     The table is range-partitioned and sorted by ``order``; each row's index
@@ -57,5 +57,5 @@ def global_row_number(df: DataFrame, order: Sequence[Column], rank_col: str = "r
                    F.lit(0)),
     ).select("_part", "_offset")
     ranked = sorted_df.join(F.broadcast(offsets), "_part") \
-        .withColumn(rank_col, (F.col("_offset") + F.col("_idx") + 1).cast("int"))
+        .withColumn(rank_col, (F.col("_offset") + F.col("_idx") + 1).cast(rank_type))
     return ranked.drop("_rid", "_part", "_idx", "_offset")

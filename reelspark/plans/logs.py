@@ -9,9 +9,11 @@ from reelspark.functions.text import clean_log_text as clean_text
 from reelspark.functions.text import split_words
 from reelspark.functions.time import iso_utc
 from reelspark.operators import requests as rq
+from reelspark.operators.abnormality import rank_by_abnormality
 from reelspark.plans.common import Inputs, Outputs
+from reelspark.session import use_utc
 from reelspark.sources import logs
-from reelspark.sources.text_formats import load_logs
+from reelspark.sources.text_formats import load_logs, read_csv_by_name
 
 SERVER_ERROR = "^5[0-9][0-9]$"
 PERF_DOC_COLUMNS = ("gid", "url", "ucpu", "mem", "timestamp", "sqlc", "sqlt", "rps", "rqt")
@@ -206,6 +208,19 @@ def slow_url_report(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(F.col("rqt") > 3).alias("n_slow")))
 
 
+def abnormal_requests_job(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rank the requests of each URL template by how unusual their metrics and log messages are.
+
+    The ranked requests are written with their message digest.
+    """
+    perf = _perf(spark, tables_dir).filter(F.col("gid").isNotNull())
+    requests = perf.join(rq.message_digests(_server(spark, tables_dir)), "gid").select(
+        "gid", rq.request_url_template("url").alias("url_new"), "rqt", "ucpu", "mem", "digest")
+    ranked = Outputs(spark, "abnormal_requests_job", output_dir).write_read(
+        "ranked_requests", rank_by_abnormality(requests, "url_new", ["rqt", "ucpu", "mem"], "digest", "gid"))
+    return ranked.select("gid", "url_new", "rqt", "ucpu", "mem", "score", "rank")
+
+
 FEATURE_COLUMNS = ["ucpu", "mem", "rqt", "sqlc", "sqlt", "rps"]
 
 
@@ -285,6 +300,23 @@ def timestamped_series(df: DataFrame, col: str = "date_time") -> DataFrame:
     return df.withColumn("iso", iso_utc(ts))
 
 
+def forecast_errors(spark: SparkSession, paths: list[str], output_dir: str | None = None) -> DataFrame:
+    """How far each host's forecast was off per UTC day: ``(host, day, n, mae, rmse)``.
+
+    ``paths`` are CSV files or folders with the columns ``host``, ``DateTime`` (``M/d/yyyy H:mm:ss``), ``real`` and
+    ``predicted``, in any order. All imported records are written with an ISO timestamp; records that lack a
+    time or a finite value count for no day.
+    """
+    use_utc(spark)
+    out = Outputs(spark, "forecast_errors", output_dir)
+    records = read_csv_by_name(spark, paths, "host string, DateTime string, real double, predicted double")
+    records = out.write_read("forecast_records", timestamped_series(records, "DateTime"))
+    off = F.abs(F.col("real") - F.col("predicted"))
+    days = records.select("host", F.to_date(F.substring("iso", 1, 10)).alias("day"), off.alias("off"))
+    return days.filter(F.col("day").isNotNull() & (F.col("off") < float("inf"))).groupBy("host", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("off").alias("mae"), F.sqrt(F.avg(F.col("off") * F.col("off"))).alias("rmse"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB, views named as tables)
 
 _DOC_TS = "try_strptime(timestamp, '%Y-%m-%d %H:%M:%S,%g')"
