@@ -46,13 +46,18 @@ def fit_word_vectors(docs: DataFrame, tokens: str = "tokens", size: int = 10, wi
     return words.join(factors, "i").select("word", "vector")
 
 
-def embed(words: DataFrame, docs: DataFrame, tokens: str = "tokens", out: str = "vector", size: int = 10) -> DataFrame:
+def embed(words: DataFrame, docs: DataFrame, tokens: str = "tokens", out: str = "vector", size: int = 10,
+          keep_all: bool = False) -> DataFrame:
     """``docs`` with each document's mean token vector as ``array<double>`` (repeated tokens weigh repeatedly).
 
-    Equal token lists are embedded once and share their vector. Documents without any known word are left out.
+    Equal token lists are embedded once and share their vector. Documents without any known word are left out, or
+    get a vector of zeros with ``keep_all``.
     """
     keyed = docs.withColumn("_list", F.sha2(F.to_json(tokens), 256))
     counts = keyed.dropDuplicates(["_list"]).select("_list", F.explode(tokens).alias("word")) \
         .groupBy("_list", "word").agg(F.count(F.lit(1)).alias("n"))
     means = [F.sum(F.col("n") * F.col("vector")[i]) / F.sum("n") for i in range(size)]
-    return keyed.join(counts.join(words, "word").groupBy("_list").agg(F.array(*means).alias(out)), "_list").drop("_list")
+    embedded = counts.join(words, "word").groupBy("_list").agg(F.array(*means).alias(out))
+    if not keep_all:
+        return keyed.join(embedded, "_list").drop("_list")
+    return keyed.join(embedded, "_list", "left").withColumn(out, F.coalesce(out, F.array(*[F.lit(0.0)] * size))).drop("_list")

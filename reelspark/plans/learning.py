@@ -126,16 +126,16 @@ def log_anomaly_job(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Cluster the requests of the ten slowest URLs by scaled metrics plus a message embedding.
 
     Steps: message digests and tokens per request, 10-value word vectors
-    (saved), inner join with the requests, z-scores of ucpu, mem and rqt
+    (saved; zeros for messages without a word), inner join with the requests, z-scores of ucpu, mem and rqt
     over the joined rows, the ten URLs of highest mean rqt, then a separate
     2-means per URL on the 13 features, clusters numbered by ascending mean rqt.
     """
     read = Inputs(spark, tables_dir)
     out = Outputs(spark, "log_anomaly_job", output_dir)
     perf = read("perf_docs", *PERF_DOC_COLUMNS).filter(F.col("gid").isNotNull())
-    tokens = out.write_read("message_tokens", _message_tokens(spark, tables_dir)).filter(F.size("tokens") > 0)
-    words = out.write_read("word_vectors", emb.fit_word_vectors(tokens))
-    vectors = emb.embed(words, tokens).select("gid", F.col("vector").alias("embedding"))
+    tokens = out.write_read("message_tokens", _message_tokens(spark, tables_dir))
+    words = out.write_read("word_vectors", emb.fit_word_vectors(tokens.filter(F.size("tokens") > 0)))
+    vectors = emb.embed(words, tokens, keep_all=True).select("gid", F.col("vector").alias("embedding"))
     joined = out.write_read("joined_requests", perf.join(vectors, "gid").select(
         "gid", "url", "rqt", "ucpu", "mem", "embedding"))
     z = rq.zscore_columns(joined, METRICS)

@@ -37,7 +37,7 @@ def murmur3_32(data: bytes, seed: int = 42) -> int:
     return h - (1 << 32) if h >= 1 << 31 else h
 
 
-def content_pairs(movie_rows: list[tuple[int, str | None]], buckets: int = 50, threshold: float = 0.6):
+def content_pairs(movie_rows: list[tuple[int, str | None]], buckets: int | None = 50, threshold: float = 0.6):
     """{(mid, other): sim} of genre TF-IDF cosine above the threshold."""
     genres: dict[int, str | None] = {}
     for mid, g in movie_rows:
@@ -46,7 +46,7 @@ def content_pairs(movie_rows: list[tuple[int, str | None]], buckets: int = 50, t
     docs = {}
     for mid, g in genres.items():
         toks = [t for t in (g or "").replace("|", " ").lower().split() if t]
-        docs[mid] = collections.Counter(murmur3_32(t.encode()) % buckets for t in toks)
+        docs[mid] = collections.Counter(murmur3_32(t.encode()) % buckets if buckets else t for t in toks)
     n = len(docs)
     df = collections.Counter()
     for c in docs.values():

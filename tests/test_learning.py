@@ -144,6 +144,18 @@ def test_log_anomaly_job_follows_its_steps(spark, data_root, scratch):
         assert groups[0] and (not groups[1] or np.mean(groups[0]) <= np.mean(groups[1]))
 
 
+def test_requests_without_words_are_clustered(spark, data_root, scratch):
+    # made-up request: the slowest of all, with a message of punctuation only
+    for name, changes in [("perf_docs", {"url": "/wordless", "rqt": 1e4}), ("server_docs", {"log_content": "* , *"})]:
+        table = spark.read.parquet(os.path.join(data_root, "sf0.001", f"{name}.parquet"))
+        odd = table.limit(1).withColumns({c: F.lit(v) for c, v in {"gid": "wordless", **changes}.items()})
+        table.unionByName(odd).write.parquet(f"{scratch}/{name}.parquet")
+    rows = learning.log_anomaly_job(spark, scratch, f"{scratch}/out").filter("gid = 'wordless'").collect()
+    assert [r["url"] for r in rows] == ["/wordless"]
+    stored = spark.read.parquet(f"{scratch}/out/clustered_requests").filter("gid = 'wordless'").first()
+    assert stored["features"][3:] == [0.0] * 10
+
+
 def test_kmeans_example_properties(spark, data_root):
     tables = os.path.join(data_root, "sf0.001")
     rows = learning.kmeans_example_job(spark, tables).collect()
