@@ -113,6 +113,14 @@ def test_more_like_this_matches_brute_force(spark):
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 2e-6 for k in got)
 
 
+def test_more_like_this_pairs_no_movies_by_join_and_is_alike_in_any_blocks(spark):
+    docs = spark.createDataFrame([(i, f"common w{i % 7} v{i % 5} u{i}") for i in range(60)], "mid bigint, name string")
+    whole, split = (search.more_like_this(docs, ["name"], n=4, block_size=b) for b in (2048, 9))
+    assert "Join" not in whole._jdf.queryExecution().optimizedPlan().toString()
+    rows = sorted(map(tuple, whole.collect()))
+    assert len(rows) == 240 and rows == sorted(map(tuple, split.collect()))
+
+
 def test_more_like_this_lists(spark, data_root):
     rows = serving.more_like_this(spark, os.path.join(data_root, "sf0.001")).collect()
     assert rows
