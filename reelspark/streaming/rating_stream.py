@@ -110,8 +110,11 @@ class LatestRows:
         rows = self.spark.read.parquet(f"{self.folder}/{name}/{generation}")
         return rows if before is None else rows.filter(F.col("batch_id") < before)
 
-    def _put(self, rows: DataFrame, touched: DataFrame, generation: int, batch_id: int) -> None:
-        rows.write.mode("overwrite").parquet(f"{self.folder}/rows/{generation}/batch_id={batch_id}")
+    def _put(self, rows: DataFrame, touched: DataFrame | None, generation: int, batch_id: int) -> None:
+        path = f"{self.folder}/rows/{generation}/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(path)
+        if touched is None:  # the keys of the written rows, so that the batch is not computed again
+            touched = self.spark.read.schema(rows.schema).parquet(path)
         touched.select(*self.keys).distinct().write.mode("overwrite").parquet(f"{self.folder}/touched/{generation}/batch_id={batch_id}")
 
     def write(self, rows: DataFrame, batch_id: int, touched: DataFrame | None = None) -> None:
@@ -119,9 +122,9 @@ class LatestRows:
         generation = batch_id // self.every
         if generation > self._generation():
             current = self.latest()
-            self._put(current, current, generation, generation * self.every - 1)
+            self._put(current, None, generation, generation * self.every - 1)
             self.spark.range(1).write.mode("overwrite").parquet(f"{self.folder}/started/generation={generation}")
-        self._put(rows, rows if touched is None else touched, generation, batch_id)
+        self._put(rows, touched, generation, batch_id)
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that were current before batch ``before`` of the newest generation."""
